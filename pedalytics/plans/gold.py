@@ -114,7 +114,11 @@ def territories_dim(territories: DataFrame) -> DataFrame:
 
 def calendar_dim(calendar_raw: DataFrame) -> DataFrame:
     """Calendar with weekday (1 = Sunday) and month numbers and English names."""
-    d = calendar_raw.select(parse_mdy("Date").alias("Date"))
+    return calendar_dim_of_dates(calendar_raw.select(parse_mdy("Date").alias("Date")))
+
+
+def calendar_dim_of_dates(d: DataFrame) -> DataFrame:
+    """The calendar dimension from an already typed ``Date`` column."""
     return d.select(
         "Date",
         F.dayofweek("Date").alias("DayOfWeekNumber"),
