@@ -1,0 +1,19 @@
+"""Spread rows over the cluster before row-multiplying work.
+
+A large input already arrives in many file splits, but a compact one (a
+single Parquet row group, say) is scanned by one task, and any per-row work
+that multiplies rows (a fan-out join) would then run in that task alone.
+``spread`` adds a round-robin shuffle only in that case, so it costs nothing
+when the scan is already parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

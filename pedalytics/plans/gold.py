@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.functions import base_product, parse_mdy
 from pedalytics.operators.numbering import number_rows
+from pedalytics.operators.spread import spread
 from pedalytics.plans.silver import type_customers, type_returns, type_sales
 from pedalytics.session import new_run_folder
 from pedalytics.sources.sinks import path_exists
@@ -163,7 +164,7 @@ def net_sales_by_product_pairs(sales: DataFrame, returns: DataFrame) -> DataFram
     skew handling.
     """
     r = returns.select("ProductKey", "ReturnQuantity")
-    return sales.join(r, "ProductKey", "left").select(
+    return spread(sales).join(r, "ProductKey", "left").select(
         "OrderDate",
         "ProductKey",
         "CustomerKey",

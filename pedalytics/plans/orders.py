@@ -11,6 +11,7 @@ and among rows loaded at the same moment the one with the larger quantity.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,14 @@ def baskets(current: DataFrame) -> DataFrame:
     return current.where(F.col("ProductKey").isNotNull()).select("OrderNumber", "ProductKey").distinct()
 
 
-def support_threshold(order_count: int, min_support: float = MIN_SUPPORT) -> int:
-    """Baskets a pair must appear in: at least 2 and ``ceil(min_support * T)``."""
-    return max(2, math.ceil(min_support * order_count))
+def support_threshold(order_count, min_support: float = MIN_SUPPORT):
+    """Baskets a pair must appear in: at least 2 and ``ceil(min_support * T)``.
+
+    ``order_count`` may be a number or a Column; the product is exact decimal.
+    """
+    if isinstance(order_count, int):
+        return max(2, math.ceil(Decimal(str(min_support)) * order_count))
+    return F.greatest(F.lit(2), F.ceil(F.lit(Decimal(str(min_support))) * order_count).cast("long"))
 
 
 def frequent_pairs(current: DataFrame, min_support: float = MIN_SUPPORT):
@@ -87,11 +93,13 @@ def frequent_pairs(current: DataFrame, min_support: float = MIN_SUPPORT):
 
     A pair can only be frequent if both of its products are, so baskets are
     first cut to frequent products; pairs are then formed within each order
-    by an equi-join on the order number. Returns (pairs, item counts, T).
+    by an equi-join on the order number. The basket count ``T`` is a scalar
+    subquery of the same plan, so nothing is collected to the driver.
+    Returns (pairs, item counts, T as a Column).
     """
     b = baskets(current)
     items = b.groupBy("ProductKey").agg(F.count(F.lit(1)).alias("item_orders"))
-    order_count = b.select("OrderNumber").distinct().count()
+    order_count = b.select(F.count_distinct("OrderNumber")).scalar()
     threshold = support_threshold(order_count, min_support)
     frequent_items = items.where(F.col("item_orders") >= threshold).select("ProductKey")
     kept = b.join(frequent_items, "ProductKey", "left_semi")
@@ -103,12 +111,12 @@ def frequent_pairs(current: DataFrame, min_support: float = MIN_SUPPORT):
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= threshold)
-        .withColumn("support", F.col("orders") / F.lit(float(order_count)))
+        .withColumn("support", (F.col("orders") / order_count.cast("double")).cast("double"))
     )
     return pairs, items, order_count
 
 
-def rules_from_pairs(pairs: DataFrame, items: DataFrame, order_count: int, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def rules_from_pairs(pairs: DataFrame, items: DataFrame, order_count, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Both rules of each frequent pair with confidence and lift."""
     forward = pairs.select(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "orders")
     backward = pairs.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "orders")
@@ -117,7 +125,7 @@ def rules_from_pairs(pairs: DataFrame, items: DataFrame, order_count: int, min_c
     cons = items.select(F.col("ProductKey").alias("consequent"), F.col("item_orders").alias("_cons"))
     rules = both.join(ante, "antecedent").join(cons, "consequent")
     confidence = F.col("orders") / F.col("_ante")
-    lift = confidence / (F.col("_cons") / F.lit(float(order_count)))
+    lift = confidence / (F.col("_cons") / order_count.cast("double"))
     return rules.select(
         "antecedent", "consequent", "orders", confidence.cast("double").alias("confidence"), lift.cast("double").alias("lift")
     ).where(F.col("confidence") >= min_confidence)

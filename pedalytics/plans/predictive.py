@@ -130,9 +130,9 @@ def quarterly_snapshots(sales: DataFrame, products: DataFrame, customers_typed:
         F.count_distinct(order_key("OrderNumber")).alias("orders"),
         F.coalesce(F.sum(line_revenue()), F.lit(0)).cast("double").alias("revenue"),
     )
-    last_q = activity.agg(F.max("qi")).first()[0]
+    last_q = activity.select(F.max("qi")).scalar()
     spans = activity.groupBy("CustomerKey").agg(F.min("qi").alias("first_q")).select(
-        "CustomerKey", "first_q", F.explode(F.sequence(F.col("first_q"), F.lit(last_q))).alias("qi")
+        "CustomerKey", "first_q", F.explode(F.sequence(F.col("first_q"), last_q)).alias("qi")
     )
     grid = spans.join(activity, ["CustomerKey", "qi"], "left").fillna({"orders": 0, "revenue": 0.0})
     w = Window.partitionBy("CustomerKey").orderBy("qi")
@@ -162,17 +162,22 @@ def churn_model():
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="_x", labelCol="churned", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="_x", labelCol="churned", maxIter=25, regParam=0.01),
         ]
     )
 
 
 def churn_scores(snapshots: DataFrame) -> DataFrame:
-    """Fit on every quarter with a known outcome and score the latest quarter."""
-    last_q = snapshots.agg(F.max("qi")).first()[0]
-    train = snapshots.where(F.col("churned").isNotNull())
+    """Fit on every quarter with a known outcome and score the latest quarter.
+
+    The snapshot table is checkpointed once (to the session's shared
+    checkpoint folder): fitting reads it several times and scoring once more.
+    """
+    checkpoint_root(snapshots.sparkSession)
+    snaps = snapshots.checkpoint()
+    train = snaps.where(F.col("churned").isNotNull())
     model = churn_model().fit(train)
-    latest = model.transform(snapshots.where(F.col("qi") == last_q))
+    latest = model.transform(snaps.where(F.col("churned").isNull()))
     return latest.select(
         "CustomerKey",
         F.floor(F.col("qi") / 4).cast("int").alias("as_of_year"),
@@ -209,15 +214,15 @@ def seasonal_forecast(units: DataFrame, horizon: int = HORIZON, history_end: int
     """
     if history_end is not None:
         units = units.where(F.col("mi") <= history_end)
-    end = history_end if history_end is not None else units.agg(F.max("mi")).first()[0]
+    end = F.lit(history_end) if history_end is not None else units.select(F.max("mi")).scalar()
     keys = ["CategoryName", "Country"]
-    recent = F.sum(F.when(F.col("mi") > end - 12, F.col("units")).otherwise(0.0))
-    before = F.sum(F.when((F.col("mi") <= end - 12) & (F.col("mi") > end - 24), F.col("units")).otherwise(0.0))
+    recent = F.sum(F.when(F.col("mi") > end - F.lit(12), F.col("units")).otherwise(0.0))
+    before = F.sum(F.when((F.col("mi") <= end - F.lit(12)) & (F.col("mi") > end - F.lit(24)), F.col("units")).otherwise(0.0))
     trend = units.groupBy(*keys).agg(recent.alias("_recent"), before.alias("_before")).select(
         *keys, F.when(F.col("_before") > 0, F.col("_recent") / F.col("_before")).otherwise(1.0).alias("_growth")
     )
     targets = trend.select(*keys, "_growth", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn(
-        "mi", F.lit(end) + F.col("horizon")
+        "mi", end + F.col("horizon")
     )
     base = units.select(*keys, (F.col("mi") + 12).alias("mi"), F.col("units").alias("_base"))
     f = targets.join(base, [*keys, "mi"], "left")
