@@ -8,8 +8,11 @@ partition (a table with one row per partition), the running offsets of that
 small table are broadcast back, and each row's number is its partition's
 offset plus its position inside the partition.
 
-The tie breaker is the row's position in the input scan, which is stable when
-a lost task is recomputed, so numbers do not change on retry.
+The range-partitioned, sorted rows are checkpointed once to the session's
+shared checkpoint folder before they are counted and numbered. Range bounds
+are sampled per exchange, so two independent evaluations could cut the
+partitions differently; reading sizes and positions from one fixed copy
+keeps them consistent, also when an executor is lost and work is redone.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalytics.session import checkpoint_root
+
 _TIE, _PART, _POS, _OFFSET = "_nb_tie", "_nb_part", "_nb_pos", "_nb_offset"
 
 
@@ -35,10 +40,10 @@ def number_rows(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort_cols = [*order_by, F.col(_TIE).asc()]
+    checkpoint_root(spark)
+    fixed = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint()
     ranged = (
-        keyed.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn(_PART, F.spark_partition_id())
+        fixed.withColumn(_PART, F.spark_partition_id())
         .withColumn(
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
