@@ -7,9 +7,10 @@ row count. Ties therefore share a count, which is what score buckets such as
 
 The work is done on the table of distinct values with their multiplicity,
 reduced with partial aggregation so that a value held by a third of all rows
-is a single row. That table is range-partitioned; each partition computes
-running sums over its own slice, and the per-partition totals (one row per
-partition) are turned into offsets and broadcast back. Rows then pick up
+is a single row. That table is range-partitioned and checkpointed, so that every later use
+sees the same partitions; each partition computes running sums over its own
+slice, and the per-partition totals (one row per partition) are turned into
+offsets and broadcast back. Rows then pick up
 their count with an equi-join on the value.
 """
 
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalytics.session import checkpoint_root
+
 
 def count_before(
     df: DataFrame,
@@ -36,7 +39,9 @@ def count_before(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc() if descending else F.col(value).asc()
     values = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_rk_n"))
-    ranged = values.repartitionByRange(n, order).withColumn("_rk_part", F.spark_partition_id())
+    # range bounds are sampled per exchange: fix one partitioning for both uses below
+    checkpoint_root(spark)
+    ranged = values.repartitionByRange(n, order).checkpoint().withColumn("_rk_part", F.spark_partition_id())
     inside = Window.partitionBy("_rk_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_rk_local", F.coalesce(F.sum("_rk_n").over(inside), F.lit(0)))
     sizes = ranged.groupBy("_rk_part").agg(F.sum("_rk_n").alias("_rk_size"))
