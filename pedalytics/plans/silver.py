@@ -102,9 +102,11 @@ SILVER_TABLES = {
 }
 
 
-def write_silver_table(df: DataFrame, silver_root: str, name: str, mode: str = "ignore") -> WriteReport:
+def write_silver_table(
+    df: DataFrame, silver_root: str, name: str, mode: str = "ignore", fmt: str = "parquet"
+) -> WriteReport:
     """Write one Silver table below ``silver_root``; skipped if it exists."""
-    return write_once(df, f"{silver_root.rstrip('/')}/{name}", mode=mode)
+    return write_once(df, f"{silver_root.rstrip('/')}/{name}", mode=mode, fmt=fmt)
 
 
 def build_silver(tables: RawTables, silver_root: str, mode: str = "ignore") -> dict[str, WriteReport]:

@@ -34,29 +34,32 @@ def write_once(
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
     compression: str = "snappy",
+    fmt: str = "parquet",
 ) -> WriteReport:
     """Write ``df`` as Parquet unless the target already exists.
 
     ``mode="ignore"`` keeps an existing table untouched (even an empty
     folder) and reports the skip; pass ``"overwrite"`` to refresh. Output
     files are sized by Spark's own file-size settings plus an optional row cap
-    per file, never by squeezing the table through one task.
+    per file, never by squeezing the table through one task. ``fmt`` names
+    the data source (Parquet by default; a table format such as Delta works
+    when its library is on the classpath).
     """
     spark = df.sparkSession
     existed = path_exists(spark, path)
     if existed and mode == "ignore":
         return WriteReport(path, written=False)
-    writer = df.write.mode(mode).option("compression", compression)
+    writer = df.write.format(fmt).mode(mode).option("compression", compression)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return WriteReport(path, written=True)
 
 
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
+def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.load(path)

@@ -68,3 +68,11 @@ class RawTables:
     @cached_property
     def source_manifest(self) -> DataFrame:
         return self.table("source_manifest")
+
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Register raw tables as temporary views so they can be queried with SQL."""
+        registered = []
+        for name in names or list(schemas.RAW_SCHEMAS):
+            self.table(name).createOrReplaceTempView(name)
+            registered.append(name)
+        return registered

@@ -145,3 +145,12 @@ def test_silver_reads_landed_text_not_sources(spark, tiny):
     plan = raw["order_lines"]._jdf.queryExecution().executedPlan().toString()
     assert "FileScan csv" in plan
     assert raw["order_lines"].count() == t.order_lines.count()
+
+
+def test_raw_tables_as_sql_views(spark, tiny):
+    t = RawTables(spark, tiny)
+    t.register_views(["products", "product_subcategories"])
+    got = spark.sql(
+        "SELECT COUNT(*) AS n FROM products p JOIN product_subcategories s USING (ProductSubcategoryKey)"
+    ).first().n
+    assert got == t.products.join(t.product_subcategories, "ProductSubcategoryKey").count()
