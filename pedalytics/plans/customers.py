@@ -25,6 +25,7 @@ from pedalytics.functions import (
 from pedalytics.operators.ranking import count_before
 from pedalytics.plans.analytics import with_price
 from pedalytics.plans.silver import type_customers, type_sales
+from pedalytics.session import checkpoint_root
 from pedalytics.sources.tables import RawTables
 
 # The day the analyses are measured at: the end of the sales span.
@@ -49,9 +50,15 @@ def rfm(sales: DataFrame, products: DataFrame, as_of: str = AS_OF) -> DataFrame:
         exact_sum(line_revenue()).alias("monetary"),
     )
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), "last_order_date").cast("int"))
-    per = count_before(per, "recency_days", "_c_r", total="_n", descending=True)
-    per = count_before(per, "frequency", "_c_f")
-    per = count_before(per, "monetary", "_c_m")
+    # one row per buyer, read three more times below: materialise it once
+    # instead of aggregating the sales lines again for each use
+    checkpoint_root(per.sparkSession)
+    per = per.checkpoint()
+    per = count_before(
+        per,
+        specs=[("recency_days", "_c_r", True), ("frequency", "_c_f", False), ("monetary", "_c_m", False)],
+        total="_n",
+    )
 
     def score(c):
         return (F.floor(F.lit(5) * F.col(c) / F.col("_n")) + 1).cast("int")

@@ -83,3 +83,17 @@ def test_window_free_rank_equals_sql_rank(spark):
     ours = count_before(df, "k", "c").select("id", (F.col("c") + 1).alias("r"))
     theirs = df.select("id", F.rank().over(Window.orderBy("k")).alias("r"))
     assert ours.exceptAll(theirs).count() == 0 and theirs.exceptAll(ours).count() == 0
+
+
+def test_count_before_several_columns_at_once(spark):
+    df = _skewed(spark).withColumn("w", (F.col("v") * F.lit(1.5)).cast("decimal(10,2)"))
+    out = count_before(df, specs=[("k", "ck", True), ("w", "cw", False)], total="n", num_partitions=4)
+    rows = df.collect()
+    ks = [r.k for r in rows if r.k is not None]
+    ws = [r.w for r in rows]
+    for r in out.collect():
+        assert r.cw == sum(1 for w in ws if w < r.w)
+        if r.k is None:
+            assert r.ck is None
+        else:
+            assert r.ck == sum(1 for k in ks if k > r.k) and r.n == len(ks)
