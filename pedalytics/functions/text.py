@@ -35,8 +35,8 @@ _WORD_SPLIT = r"(?<=[ '\-])"
 
 
 def collapse_spaces(c: str | Column) -> Column:
-    """Trim, and turn inner runs of white space into one space."""
-    return F.regexp_replace(F.trim(_col(c)), r"\s+", " ")
+    """Turn runs of white space into one space, then trim the ends."""
+    return F.trim(F.regexp_replace(_col(c), r"\s+", " "))
 
 
 def standardize_name_part(c: str | Column, recase: bool = True) -> Column:

@@ -237,25 +237,32 @@ def publish_star(
     gold_root: str,
     namespace: str = "gold",
     overwrite: bool = False,
+    keep_existing: bool = False,
 ) -> DataFrame:
     """Materialise star tables as Snappy Parquet and register them.
 
     Creates the namespace if missing, writes each table below ``gold_root``,
     registers a catalog table over each path and replaces a view
-    ``<namespace>.vw_<table>`` reading it. An existing table makes this fail
-    unless ``overwrite`` is set. Returns row counts read from the catalog.
+    ``<namespace>.vw_<table>`` reading it. An existing table (its folder or
+    its catalog entry) makes this fail unless ``overwrite`` is set (the data
+    is rewritten) or ``keep_existing`` is set (existing data stays and is
+    registered again). Catalog entries are external: dropping one never
+    deletes data. Returns row counts read from the catalog.
     """
     gold_root = gold_root.rstrip("/")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{gold_root}/_namespace'")
     for name, df in tables.items():
         full = f"{namespace}.{name}"
         path = f"{gold_root}/{name}"
-        if spark.catalog.tableExists(full) or path_exists(spark, path):
-            if not overwrite:
-                raise TableExistsError(f"{full} already exists; pass overwrite=True to replace it")
+        exists = path_exists(spark, path)
+        registered = spark.catalog.tableExists(full)
+        if (exists or registered) and not (overwrite or keep_existing):
+            raise TableExistsError(f"{full} already exists; pass overwrite=True to replace it")
+        if not exists or overwrite:
+            df.write.mode("overwrite" if exists else "errorifexists").option("compression", "snappy").parquet(path)
+        if registered:
             spark.sql(f"DROP VIEW IF EXISTS {namespace}.vw_{name}")
-            spark.sql(f"DROP TABLE IF EXISTS {full}")
-        df.write.mode("overwrite" if overwrite else "errorifexists").option("compression", "snappy").parquet(path)
+            spark.sql(f"DROP TABLE {full}")
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.vw_{name} AS SELECT * FROM {full}")
     counts = [
@@ -271,11 +278,18 @@ def publish_star(
 
 
 def publish_gold_star(
-    spark: SparkSession, root: str, gold_root: str | None = None, overwrite: bool = True
+    spark: SparkSession, root: str, gold_root: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Build and publish the star; the job refreshes tables it published before."""
-    target = gold_root or new_run_folder(spark, "gold")
-    return publish_star(spark, star_tables(spark, root), target, overwrite=overwrite)
+    """Build and publish the star.
+
+    Without ``gold_root`` the tables go to a fresh folder and the catalog
+    entries of an earlier publication are re-pointed to it; data written
+    before is never touched. With an existing ``gold_root`` the call fails
+    unless ``overwrite`` is set.
+    """
+    if gold_root is None:
+        return publish_star(spark, star_tables(spark, root), new_run_folder(spark, "gold"), keep_existing=True)
+    return publish_star(spark, star_tables(spark, root), gold_root, overwrite=overwrite)
 
 
 def write_fact_by_year(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -134,26 +134,31 @@ def rules_from_pairs(pairs: DataFrame, items: DataFrame, order_count, min_confid
 # ---------------------------------------------------------------- keyed merge
 
 
-def _state_versions(spark: SparkSession, table_root: str) -> DataFrame | None:
-    ledger = f"{table_root}/_applied_loads"
-    if not path_exists(spark, ledger):
-        return None
-    return spark.read.parquet(ledger)
+def _ledger(spark: SparkSession, table_root: str) -> DataFrame | None:
+    path = f"{table_root}/_applied_loads"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def current_version(spark: SparkSession, table_root: str) -> int:
-    ledger = _state_versions(spark, table_root)
+def _version_of(ledger: DataFrame | None) -> int:
     if ledger is None:
         return 0
-    row = ledger.agg(F.max("version")).first()
-    return int(row[0] or 0)
+    return int(ledger.agg(F.max("version")).first()[0] or 0)
+
+
+def _version_path(table_root: str, version: int) -> str:
+    return f"{table_root}/version={version:06d}"
+
+
+def current_version(spark: SparkSession, table_root: str) -> int:
+    return _version_of(_ledger(spark, table_root.rstrip("/")))
 
 
 def read_state(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The latest version of the keyed table, or None before the first merge."""
     version = current_version(spark, table_root)
     if version == 0:
         return None
-    return spark.read.schema(RAW_ORDER_LINES).parquet(f"{table_root}/version={version:06d}")
+    return spark.read.schema(RAW_ORDER_LINES).parquet(_version_path(table_root.rstrip("/"), version))
 
 
 def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> int:
@@ -162,26 +167,26 @@ def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> in
     A load is the set of rows sharing the calendar date of ``LoadedAt``.
     Loads already recorded in the table's ledger are skipped, so re-running
     an applied load changes nothing. Each merge writes a complete new
-    version of the table (the previous one stays readable until it is
-    superseded) and then records the loads it applied. Because the winner of
-    a key does not depend on arrival order, merging loads one by one or all
-    at once gives the same table.
+    version of the table (earlier versions stay as they are) and then
+    records the loads it applied. Because the winner of a key does not
+    depend on arrival order, merging loads one by one or all at once gives
+    the same table.
     """
     table_root = table_root.rstrip("/")
     rows = incoming.select(LINE_COLUMNS).withColumn("_load_date", F.to_date("LoadedAt"))
-    ledger = _state_versions(spark, table_root)
+    ledger = _ledger(spark, table_root)
+    version = _version_of(ledger)
     if ledger is not None:
         rows = rows.join(ledger.select("_load_date"), "_load_date", "left_anti")
-    version = current_version(spark, table_root)
     if rows.isEmpty():
         return version
     loads = rows.select("_load_date").distinct()
-    state = read_state(spark, table_root)
     combined = rows.drop("_load_date")
-    if state is not None:
-        combined = state.select(LINE_COLUMNS).unionByName(combined)
+    if version:
+        state = spark.read.schema(RAW_ORDER_LINES).parquet(_version_path(table_root, version))
+        combined = state.unionByName(combined)
     new_version = version + 1
-    current_lines(combined).write.mode("errorifexists").parquet(f"{table_root}/version={new_version:06d}")
+    current_lines(combined).write.mode("errorifexists").parquet(_version_path(table_root, new_version))
     loads.withColumn("version", F.lit(new_version)).write.mode("append").parquet(f"{table_root}/_applied_loads")
     return new_version
 

@@ -4,7 +4,9 @@
 date for every valid date; its state (one row per day, bounded by the
 calendar) lives in the checkpoint, so a restart continues where it left off
 and a line landing 400 days late still updates its day. Each micro-batch
-replaces the published table with the complete, updated aggregate.
+appends the days it changed, tagged with the batch id; ``daily_revenue``
+reads the latest row of every day. Nothing is ever rewritten, and a batch
+replayed after a failure appends identical rows, which reading ignores.
 
 ``start_watermarked_daily_lines`` counts lines per order date but only
 accepts lines whose order date is within a lateness watermark of the latest
@@ -48,12 +50,10 @@ def start_daily_revenue(
     agg = daily_revenue_of(stream, products)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # the complete aggregate of this batch replaces the previous one; a
-        # re-run of the same batch after a failure writes the same table again
-        batch.write.mode("overwrite").parquet(table_dir)
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
 
     writer = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
@@ -61,6 +61,13 @@ def start_daily_revenue(
     return writer.start()
 
 
+def daily_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current aggregate per day: each day's row from its latest batch."""
+    rows = spark.read.parquet(table_dir)
+    latest = rows.groupBy("OrderDate").agg(F.max_by(F.struct("lines", "units", "revenue"), "_batch").alias("_r"))
+    return latest.select("OrderDate", "_r.lines", "_r.units", "_r.revenue")
+
+
 def watermarked_lines_of(typed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     timed = typed.where(F.col("OrderDate").isNotNull()).withColumn("event_time", F.col("OrderDate").cast("timestamp"))
     return (

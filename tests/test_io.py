@@ -7,7 +7,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pedalytics import schemas
@@ -36,7 +35,10 @@ def test_landing_round_trip_keeps_every_value(spark):
     assert all(f.endswith(".txt") for f in os.listdir(_local(path)) if f.startswith("part-"))
     back = landing.read_landed(spark, path, schemas.PRODUCTS)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    landing.land(df.limit(2), path)
+    with pytest.raises(Exception):
+        landing.land(df.limit(2), path)
+    assert not landing.land(df.limit(2), path, mode="ignore")
+    landing.land(df.limit(2), path, mode="overwrite")
     assert landing.read_landed(spark, path, schemas.PRODUCTS).count() == 2
 
 
@@ -90,6 +92,9 @@ def test_publish_fails_on_existing_tables_unless_overwrite(spark, tiny):
         gold.publish_star(spark, tables, root, namespace="gold_publish_test", overwrite=False)
     gold.publish_star(spark, tables, root, namespace="gold_publish_test", overwrite=True)
     assert spark.table("gold_publish_test.vw_dim_territories").count() == 10
+    moved = new_run_folder(spark, "gold_test")
+    gold.publish_star(spark, tables, moved, namespace="gold_publish_test", keep_existing=True)
+    assert os.path.isdir(_local(f"{root}/dim_territories")) and os.path.isdir(_local(f"{moved}/dim_territories"))
 
 
 def test_fact_partitioned_by_year_prunes_partitions(spark, sf001):

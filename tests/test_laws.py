@@ -153,6 +153,7 @@ def test_clean_names_edge_cases(spark):
         (5, None, None, None),
         (6, "MRS.", "", "A"),
         (7, None, "JEAN\tPAUL", "ÇELİK"),
+        (8, "\tMR.", "\tLEE\t", " KIM\n"),
     ]
     df = spark.createDataFrame(rows, "CustomerKey long, Prefix string, FirstName string, LastName string")
     got = {r.CustomerKey: r.clean_name for r in customers.clean_names(df).collect()}
@@ -163,6 +164,7 @@ def test_clean_names_edge_cases(spark):
     assert got[5] == ""
     assert got[6] == "MRS. A"
     assert got[7] == _clean_name(None, "JEAN\tPAUL", "ÇELİK")
+    assert got[8] == "MR. Lee Kim"
 
 
 def test_kmeans_laws(spark, sf001):
