@@ -34,7 +34,8 @@ def number_rows(
     """Append ``id_col`` numbering all rows 1..N in ``order_by`` order.
 
     Rows that tie on ``order_by`` get consecutive numbers in an unspecified
-    but stable order.
+    but stable order. The range-sorted rows are checkpointed when this
+    function is called; the returned DataFrame reads that copy.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ and among rows loaded at the same moment the one with the larger quantity.
 from __future__ import annotations
 
 import math
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,26 +140,22 @@ def _ledger(spark: SparkSession, table_root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def _version_of(ledger: DataFrame | None) -> int:
+def _latest(ledger: DataFrame | None) -> tuple[int, str | None]:
+    """The latest version number and the folder holding it."""
     if ledger is None:
-        return 0
-    return int(ledger.agg(F.max("version")).first()[0] or 0)
-
-
-def _version_path(table_root: str, version: int) -> str:
-    return f"{table_root}/version={version:06d}"
+        return 0, None
+    row = ledger.agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version")).first()
+    return int(row.version or 0), row.folder
 
 
 def current_version(spark: SparkSession, table_root: str) -> int:
-    return _version_of(_ledger(spark, table_root.rstrip("/")))
+    return _latest(_ledger(spark, table_root.rstrip("/")))[0]
 
 
 def read_state(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The latest version of the keyed table, or None before the first merge."""
-    version = current_version(spark, table_root)
-    if version == 0:
-        return None
-    return spark.read.schema(RAW_ORDER_LINES).parquet(_version_path(table_root.rstrip("/"), version))
+    _, folder = _latest(_ledger(spark, table_root.rstrip("/")))
+    return None if folder is None else spark.read.schema(RAW_ORDER_LINES).parquet(folder)
 
 
 def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> int:
@@ -167,27 +164,31 @@ def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> in
     A load is the set of rows sharing the calendar date of ``LoadedAt``.
     Loads already recorded in the table's ledger are skipped, so re-running
     an applied load changes nothing. Each merge writes a complete new
-    version of the table (earlier versions stay as they are) and then
-    records the loads it applied. Because the winner of a key does not
-    depend on arrival order, merging loads one by one or all at once gives
-    the same table.
+    version of the table into a folder of its own (earlier versions stay as
+    they are) and only then records the loads it applied together with that
+    folder; readers follow the ledger, so a merge that dies half way leaves
+    an unread folder and the retry simply writes another. Because the winner
+    of a key does not depend on arrival order, merging loads one by one or
+    all at once gives the same table.
     """
     table_root = table_root.rstrip("/")
     rows = incoming.select(LINE_COLUMNS).withColumn("_load_date", F.to_date("LoadedAt"))
     ledger = _ledger(spark, table_root)
-    version = _version_of(ledger)
+    version, folder = _latest(ledger)
     if ledger is not None:
         rows = rows.join(ledger.select("_load_date"), "_load_date", "left_anti")
     if rows.isEmpty():
         return version
     loads = rows.select("_load_date").distinct()
     combined = rows.drop("_load_date")
-    if version:
-        state = spark.read.schema(RAW_ORDER_LINES).parquet(_version_path(table_root, version))
-        combined = state.unionByName(combined)
+    if folder is not None:
+        combined = spark.read.schema(RAW_ORDER_LINES).parquet(folder).unionByName(combined)
     new_version = version + 1
-    current_lines(combined).write.mode("errorifexists").parquet(_version_path(table_root, new_version))
-    loads.withColumn("version", F.lit(new_version)).write.mode("append").parquet(f"{table_root}/_applied_loads")
+    target = f"{table_root}/version={new_version:06d}-{uuid.uuid4().hex[:12]}"
+    current_lines(combined).write.mode("errorifexists").parquet(target)
+    loads.select(
+        "_load_date", F.lit(new_version).alias("version"), F.lit(target).alias("folder")
+    ).write.mode("append").parquet(f"{table_root}/_applied_loads")
     return new_version
 
 

@@ -102,11 +102,18 @@ SILVER_TABLES = {
 }
 
 
+# Rows per Silver output file: large tables are split into many files by the
+# writing tasks and, within a task, at this many rows.
+MAX_ROWS_PER_FILE = 2_000_000
+
+
 def write_silver_table(
     df: DataFrame, silver_root: str, name: str, mode: str = "ignore", fmt: str = "parquet"
 ) -> WriteReport:
     """Write one Silver table below ``silver_root``; skipped if it exists."""
-    return write_once(df, f"{silver_root.rstrip('/')}/{name}", mode=mode, fmt=fmt)
+    return write_once(
+        df, f"{silver_root.rstrip('/')}/{name}", mode=mode, fmt=fmt, max_records_per_file=MAX_ROWS_PER_FILE
+    )
 
 
 def build_silver(tables: RawTables, silver_root: str, mode: str = "ignore") -> dict[str, WriteReport]:

@@ -223,3 +223,18 @@ def test_recommendations_beat_random_on_held_out_purchases(spark, sf001):
     per_user_test = test.join(recs.select("CustomerKey").distinct(), "CustomerKey").count()
     random_hits = per_user_test * 10 / products
     assert users > 0 and hits > 2 * random_hits
+
+
+def test_merge_ignores_a_half_written_version(spark, tiny):
+    import os
+
+    lines = RawTables(spark, tiny).order_lines
+    root = new_run_folder(spark, "upsert_test")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    # a folder left behind by a merge that died before recording itself
+    os.makedirs(f"{local}/version=000001-abandoned")
+    assert orders.read_state(spark, root) is None
+    assert orders.merge_loads(spark, root, lines) == 1
+    state = orders.read_state(spark, root)
+    want = orders.current_lines(lines)
+    assert state.exceptAll(want).count() == 0 and want.exceptAll(state).count() == 0
