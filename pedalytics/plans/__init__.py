@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB statement stating what query ``name`` returns."""
     for package in ("pedalytics.plans", "pedalytics.streaming"):
         candidate = resources.files(package) / f"{name}.sql"
