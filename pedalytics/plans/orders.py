@@ -21,7 +21,7 @@ from pedalytics.functions import exact_sum, line_revenue, order_key, parse_mdy
 from pedalytics.operators.latest import latest_per_key
 from pedalytics.plans.analytics import with_price
 from pedalytics.schemas import RAW_ORDER_LINES
-from pedalytics.session import new_run_folder
+from pedalytics.session import checkpoint_root, new_run_folder
 from pedalytics.sources.sinks import path_exists
 from pedalytics.sources.tables import RawTables
 
@@ -98,7 +98,10 @@ def frequent_pairs(current: DataFrame, min_support: float = MIN_SUPPORT):
     subquery of the same plan, so nothing is collected to the driver.
     Returns (pairs, item counts, T as a Column).
     """
-    b = baskets(current)
+    # (order, product) pairs feed the basket count, the item counts and the
+    # pair join: materialise them once instead of deduplicating lines three times
+    checkpoint_root(current.sparkSession)
+    b = baskets(current).checkpoint()
     items = b.groupBy("ProductKey").agg(F.count(F.lit(1)).alias("item_orders"))
     order_count = b.select(F.count_distinct("OrderNumber")).scalar()
     threshold = support_threshold(order_count, min_support)
