@@ -223,15 +223,18 @@ def compare_pieces(pieces: DataFrame, span: int, most: int = 50_000) -> DataFram
     return parts
 
 
-def repeated_spans(docs: DataFrame, span: int = 200) -> DataFrame:
+def repeated_spans(docs: DataFrame, span: int = 200, most: int = 50_000) -> DataFrame:
     """Where the texts of ``docs`` hold strings of ``span`` bytes that start elsewhere too.
 
     Returns text_key (a hash of the text) and ``spans``, the overlapping parts
-    (start, end) in bytes. Texts without repeats have no row.
+    (start, end) in bytes. Texts without repeats have no row. ``most`` is the
+    number of different pieces that one suffix array takes.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("bytes"))
     found = anchors(texts, span)
     twice = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
+    # Kept apart from the join, which can then split a seed that many texts share.
+    twice = stored(twice, "repeat-seeds")
     known = stored(found.join(twice, "seed"), "repeat-anchors")
 
     place = F.struct("text_key", "anchor", "before", "size")
@@ -255,7 +258,7 @@ def repeated_spans(docs: DataFrame, span: int = 200) -> DataFrame:
     # Copies of a text bring the same pieces; one of each is enough.
     one = read.groupBy("text_key", "start", "seed", "piece", "before").agg(F.first("bytes").alias("bytes"))
     one = one.select("text_key", "start", "before", "seed", "bytes", F.lit(0).alias("low"), F.lit(span - SEED).alias("high"))
-    parts = whole.union(compare_pieces(one, span)).distinct()
+    parts = whole.union(compare_pieces(one, span, most)).distinct()
     return parts.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -270,7 +273,7 @@ def _without(raw: bytes, spans) -> tuple[bytes, int]:
     return b"".join([*kept, raw[at:]]), runs
 
 
-def drop_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
+def drop_repeats(docs: DataFrame, span: int = 200, most: int = 50_000) -> DataFrame:
     """Take every byte out of the texts of ``docs`` (doc_id, text) that a repeated string covers.
 
     Strings have ``span`` bytes of UTF-8 and may overlap, also with themselves;
@@ -285,7 +288,7 @@ def drop_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
         rows = [_without(t, s) if s is not None else (t, 0) for t, s in zip(texts, spans)]
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-    spans = repeated_spans(docs, span)
+    spans = repeated_spans(docs, span, most)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text_or_empty().cast("binary").alias("bytes"))
     left = rows.join(spans, "text_key", "left").select("doc_id", "bytes", cut("bytes", "spans").alias("c"))
     size = lambda c: F.octet_length(c).cast("long")

@@ -58,25 +58,28 @@ def find_candidates(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([search(t) for t in batch], columns=["base", "tokens"])
 
 
-def train_markov(samples: DataFrame, smoothing: float = 0.5) -> dict[str, float]:
+def train_markov(samples: DataFrame, smoothing: float = 0.5, backing: float = 5.0) -> dict[str, float]:
     """Log-likelihood ratio, random over ordinary, of every pair of characters.
 
     ``samples`` holds ``token`` and ``secret`` (boolean). What comes back has
-    one entry per pair of the alphabet, however many samples there are. Without
-    samples of a kind its model is uniform.
+    one entry per pair of the alphabet, however many samples there are. Where a
+    character was seen less than ``backing`` times, the frequency of the next
+    one on its own counts more. Each token is counted once, and each pair once
+    less than seen, so that a token can't vouch for itself. Without samples of a kind its model is uniform.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring(F.col("token"), i, 2))
     counts = {True: {}, False: {}}
-    counted = samples.where(F.length("token") > 1).select("secret", F.explode(pairs).alias("pair")).groupBy("secret", "pair").count()
+    counted = samples.distinct().where(F.length("token") > 1).select("secret", F.explode(pairs).alias("pair")).groupBy("secret", "pair").count()
     for r in counted.collect():
-        counts[r.secret][r.pair] = r["count"]
-    ratio = {}
-    for a in ALPHABET:
-        totals = {k: sum(c.get(a + b, 0) for b in ALPHABET) + smoothing * len(ALPHABET) for k, c in counts.items()}
-        for b in ALPHABET:
-            p = {k: (c.get(a + b, 0) + smoothing) / totals[k] for k, c in counts.items()}
-            ratio[a + b] = math.log(p[True] / p[False])
-    return ratio
+        counts[r.secret][r.pair] = r["count"] - 1
+    models = []
+    for c in (counts[True], counts[False]):
+        single = {b: sum(c.get(a + b, 0) for a in ALPHABET) + smoothing for b in ALPHABET}
+        whole = sum(single.values())
+        after = {a: sum(c.get(a + b, 0) for b in ALPHABET) for a in ALPHABET}
+        chance = lambda a, b: (c.get(a + b, 0) + backing * single[b] / whole) / (after[a] + backing)
+        models.append({a + b: chance(a, b) for a in ALPHABET for b in ALPHABET})
+    return {pair: math.log(p / models[1][pair]) for pair, p in models[0].items()}
 
 
 def looks_random(token: str, ratio: dict[str, float], margin: float) -> bool:
