@@ -20,8 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalytics.llm.tables import corpus_table
 
@@ -101,7 +103,7 @@ class BatchEncoder:
     still take. Up to ``most_parts`` encoded parts are remembered.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, seeds: list[int], most_parts: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, dropout: float, seeds: list[int], most_parts: int = 400_000):
         self.vocabulary, self.dropout, self.seeds = vocabulary, dropout, seeds
         self.known: list[dict[str, bytes]] = [{} for _ in seeds]
         self.most = most_parts // len(seeds)
@@ -184,21 +186,21 @@ def decoder(vocabulary: Vocabulary):
     return lambda ids: b"".join(map(spelled.__getitem__, ids)).decode()[1:]
 
 
-def _chunks(texts: pd.Series, groups: pd.Series, most_chars: int = 1_000_000) -> Iterator[list[int]]:
-    """Rows with a text, by group, in runs of about ``most_chars``."""
+def _chunks(texts: list[str | None], groups: list[int], most_chars: int = 300_000) -> Iterator[list[int]]:
+    """All rows, by group, in runs of about ``most_chars``."""
     run, size = [], 0
-    for i in sorted(texts[texts.notna()].index, key=groups.__getitem__):
+    for i in sorted(range(len(texts)), key=groups.__getitem__):
         if run and (size > most_chars or groups[run[-1]] != groups[i]):
             yield run
             run, size = [], 0
         run.append(i)
-        size += len(texts[i])
+        size += len(texts[i] or "")
     if run:
         yield run
 
 
 def encode_texts(
-    docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1, variants: int = 4
+    docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1, variants: int = 2
 ) -> DataFrame:
     """Encode every row of ``docs`` (doc_id, text).
 
@@ -210,21 +212,27 @@ def encode_texts(
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(Vocabulary.load(model)))
 
-    @F.pandas_udf("struct<ids:array<int>,lossless:boolean>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Vocabulary(*vocabulary.value)
         to_ids = BatchEncoder(own, dropout, [seed * variants + v for v in range(variants)])
         to_text = decoder(own)
-        for texts, groups in batches:
-            ids, same = [None] * len(texts), [None] * len(texts)
-            for rows in _chunks(texts, groups):
-                for i, found in zip(rows, to_ids([texts[i] for i in rows], groups[rows[0]])):
-                    ids[i], same[i] = found, to_text(found.tolist()) == texts[i]
-            yield pd.DataFrame({"ids": ids, "lossless": same})
-
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int")
-    coded = docs.select("doc_id", encode("text", group).alias("e"))
-    return coded.select("doc_id", "e.ids", F.size("e.ids").alias("n_pieces"), "e.lossless")
+        for batch in batches:
+            texts, groups = batch["text"].to_pylist(), batch["variant"].to_pylist()
+            for rows in _chunks(texts, groups):  # results leave in small batches
+                some = [texts[i] for i in rows]
+                ids = to_ids([t or "" for t in some], groups[rows[0]])
+                missing = np.array([t is None for t in some])
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32(), mask=np.append(missing, False)), np.concatenate(ids)
+                )
+                same = pa.array([None if t is None else to_text(i.tolist()) == t for t, i in zip(some, ids)], pa.bool_())
+                yield pa.record_batch([batch["doc_id"].take(pa.array(rows)), lists, same], ["doc_id", "ids", "lossless"])
+
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int").alias("variant")
+    schema = T.StructType([docs.schema["doc_id"]]).add("ids", T.ArrayType(T.IntegerType())).add("lossless", T.BooleanType())
+    coded = docs.select("doc_id", "text", group).mapInArrow(encode, schema)
+    return coded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_pieces"), "lossless")
 
 
 def decode_ids(coded: DataFrame, model: str) -> DataFrame:
