@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pedalytics.functions import base_product, parse_mdy
 from pedalytics.operators.numbering import number_rows
-from pedalytics.operators.spread import spread
 from pedalytics.plans.silver import type_customers, type_returns, type_sales
 from pedalytics.session import new_run_folder
 from pedalytics.sources.sinks import path_exists
@@ -164,7 +163,7 @@ def net_sales_by_product_pairs(sales: DataFrame, returns: DataFrame) -> DataFram
     skew handling.
     """
     r = returns.select("ProductKey", "ReturnQuantity")
-    return spread(sales).join(r, "ProductKey", "left").select(
+    return sales.join(r, "ProductKey", "left").select(
         "OrderDate",
         "ProductKey",
         "CustomerKey",
@@ -247,7 +246,7 @@ def publish_star(
     its catalog entry) makes this fail unless ``overwrite`` is set (the data
     is rewritten) or ``keep_existing`` is set (existing data stays and is
     registered again). Catalog entries are external: dropping one never
-    deletes data. Returns row counts read from the catalog.
+    deletes data; a managed table of the same name is an error. Returns row counts read from the catalog.
     """
     gold_root = gold_root.rstrip("/")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{gold_root}/_namespace'")
@@ -256,6 +255,8 @@ def publish_star(
         path = f"{gold_root}/{name}"
         exists = path_exists(spark, path)
         registered = spark.catalog.tableExists(full)
+        if registered and spark.catalog.getTable(full).tableType == "MANAGED":
+            raise TableExistsError(f"{full} is a managed table; dropping it would delete its data")
         if (exists or registered) and not (overwrite or keep_existing):
             raise TableExistsError(f"{full} already exists; pass overwrite=True to replace it")
         if not exists or overwrite:

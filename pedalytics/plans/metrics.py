@@ -77,9 +77,8 @@ def monthly_churn(ledger: DataFrame) -> DataFrame:
     out; as the data's last month is partial, the churn of the month before
     it reads high.
     """
-    months = buyer_months(ledger)
-    stays = months.select("CustomerKey", (F.col("m") - 1).alias("m"), F.lit(True).alias("_stays"))
-    flagged = months.join(stays, ["CustomerKey", "m"], "left")
+    following = F.lead("m").over(Window.partitionBy("CustomerKey").orderBy("m"))
+    flagged = buyer_months(ledger).withColumn("_stays", F.when(following == F.col("m") + 1, True))
     per_month = flagged.groupBy("m").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("_stays").isNull()).alias("churned"),
@@ -141,35 +140,29 @@ def quarterly_by_country(ledger: DataFrame, territories: DataFrame, products: Da
     )
 
 
-def _growth(series: DataFrame, prior: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Left-join each period to the prior period's revenue on equal keys.
+def _growth(series: DataFrame, within: list[str], period: str, name: str) -> DataFrame:
+    """Growth over the row whose ``period`` is one less, among rows equal in ``within``.
 
-    ``prior`` is the series re-keyed so that its key columns name the period
-    it precedes; a missing prior row gives NULL, so a gap is never bridged
-    by an older period.
+    The window spans the quarterly table. If the row before isn't exactly one
+    period back, the prior revenue is NULL, so a gap is never bridged.
     """
-    joined = series.join(prior, keys, "left")
+    before = Window.partitionBy(*within).orderBy(period)
+    adjacent = F.lag(period).over(before) == F.col(period) - 1
+    joined = series.withColumn("prior_revenue", F.when(adjacent, F.lag("revenue").over(before)))
     rev, pri = F.col("revenue").cast("double"), F.col("prior_revenue").cast("double")
     return joined.withColumn(name, F.when(pri != 0, (rev - pri) / pri))
 
 
 def year_over_year(quarterly: DataFrame) -> DataFrame:
     """Growth against the same country and quarter of the previous year."""
-    series = quarterly.select("Country", "Year", "Quarter", "revenue")
-    prior = series.select(
-        "Country", (F.col("Year") + 1).alias("Year"), "Quarter", F.col("revenue").alias("prior_revenue")
-    )
-    out = _growth(series, prior, ["Country", "Year", "Quarter"], "yoy_growth")
+    out = _growth(quarterly, ["Country", "Quarter"], "Year", "yoy_growth")
     return out.select("Country", "Year", "Quarter", "revenue", "prior_revenue", "yoy_growth")
 
 
 def quarter_over_quarter(quarterly: DataFrame) -> DataFrame:
     """Growth against the same country's immediately preceding quarter."""
-    series = quarterly.select(
-        "Country", "Year", "Quarter", "revenue", period_index("Year", "Quarter", 4).alias("_q")
-    )
-    prior = series.select("Country", (F.col("_q") + 1).alias("_q"), F.col("revenue").alias("prior_revenue"))
-    out = _growth(series, prior, ["Country", "_q"], "qoq_growth")
+    series = quarterly.withColumn("_q", period_index("Year", "Quarter", 4))
+    out = _growth(series, ["Country"], "_q", "qoq_growth")
     return out.select("Country", "Year", "Quarter", "revenue", "prior_revenue", "qoq_growth")
 
 

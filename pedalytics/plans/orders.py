@@ -164,9 +164,9 @@ def read_state(spark: SparkSession, table_root: str) -> DataFrame | None:
 def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> int:
     """Merge landed lines into the keyed table at ``table_root``; return its version.
 
-    A load is the set of rows sharing the calendar date of ``LoadedAt``.
-    Loads already recorded in the table's ledger are skipped, so re-running
-    an applied load changes nothing. Each merge writes a complete new
+    The table's ledger records, per landed file, the latest ``LoadedAt``
+    applied. Lines up to that time are skipped, so re-running an applied load
+    changes nothing, and lines that land later the same day still count. Each merge writes a complete new
     version of the table into a folder of its own (earlier versions stay as
     they are) and only then records the loads it applied together with that
     folder; readers follow the ledger, so a merge that dies half way leaves
@@ -175,22 +175,24 @@ def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> in
     all at once gives the same table.
     """
     table_root = table_root.rstrip("/")
-    rows = incoming.select(LINE_COLUMNS).withColumn("_load_date", F.to_date("LoadedAt"))
+    rows = incoming.select(LINE_COLUMNS)
     ledger = _ledger(spark, table_root)
     version, folder = _latest(ledger)
     if ledger is not None:
-        rows = rows.join(ledger.select("_load_date"), "_load_date", "left_anti")
+        applied = ledger.groupBy("SourceFile").agg(F.max("loaded_until").alias("_until"))
+        rows = rows.join(applied, "SourceFile", "left").where(F.coalesce(F.col("LoadedAt") > F.col("_until"), F.lit(True)))
+        rows = rows.select(LINE_COLUMNS)
     if rows.isEmpty():
         return version
-    loads = rows.select("_load_date").distinct()
-    combined = rows.drop("_load_date")
+    loads = rows.groupBy("SourceFile").agg(F.max("LoadedAt").alias("loaded_until"))
+    combined = rows
     if folder is not None:
         combined = spark.read.schema(RAW_ORDER_LINES).parquet(folder).unionByName(combined)
     new_version = version + 1
     target = f"{table_root}/version={new_version:06d}-{uuid.uuid4().hex[:12]}"
     current_lines(combined).write.mode("errorifexists").parquet(target)
     loads.select(
-        "_load_date", F.lit(new_version).alias("version"), F.lit(target).alias("folder")
+        "SourceFile", "loaded_until", F.lit(new_version).alias("version"), F.lit(target).alias("folder")
     ).write.mode("append").parquet(f"{table_root}/_applied_loads")
     return new_version
 

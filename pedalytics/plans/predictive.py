@@ -74,14 +74,14 @@ def _means(assigned: DataFrame, k: int) -> dict[int, list[float]]:
     return {r.segment: [r[f] for f in FEATURES] for r in rows}
 
 
-def kmeans_segments(features: DataFrame, k: int = SEGMENTS, seed: int = 42, max_refine: int = 100) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = SEGMENTS, seed: int = 42, tolerance: float = 1e-9, max_refine: int = 100) -> DataFrame:
     """Segments such that every centre is its members' mean and every buyer is
     nearest its own centre.
 
     MLlib's k-means (k-means|| start, distributed Lloyd steps) finds the
-    centres; exact Lloyd steps then run until the assignment no longer
-    changes, so the returned centres are exactly the means of the returned
-    members. A segment left empty is re-seeded with the buyer farthest from
+    centres; exact Lloyd steps then run until no centre moves by more than
+    ``tolerance``, so the returned centres are the means of the returned
+    members. It is an error if ``max_refine`` steps don't get there. A segment left empty is re-seeded with the buyer farthest from
     its centre. The features are checkpointed once so every pass reads them
     instead of recomputing the RFM table.
     """
@@ -102,9 +102,12 @@ def kmeans_segments(features: DataFrame, k: int = SEGMENTS, seed: int = 42, max_
             else:
                 far = assigned.orderBy(F.col("_dist").desc(), F.col("CustomerKey")).select(*FEATURES).first()
                 new.append([far[f] for f in FEATURES])
-        if new == centres:
-            break
+        moved = max(abs(a - b) for old, now in zip(centres, new) for a, b in zip(old, now))
         centres = new
+        if moved <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"the segments still moved after {max_refine} steps")
     out = _assign(feats, centres)
     for i, f in enumerate(["c_recency", "c_frequency", "c_monetary"]):
         pick = F.lit(None).cast("double")

@@ -8,10 +8,12 @@ appends the days it changed, tagged with the batch id; ``daily_revenue``
 reads the latest row of every day. Nothing is ever rewritten, and a batch
 replayed after a failure appends identical rows, which reading ignores.
 
-``start_watermarked_daily_lines`` counts lines per order date but only
-accepts lines whose order date is within a lateness watermark of the latest
-order date seen; later lines are dropped, and a day is emitted once the
-watermark has passed it, after which it never changes.
+``start_watermarked_daily_lines`` counts lines per order date if they landed
+on that day or within ``MAX_LATENESS`` days after it. Later lines, and lines
+dated after their own landing, are left out by that rule, so a wrong date can't
+push the watermark ahead. The watermark only closes days: once it has passed a
+day, the day is emitted and never changes. All files that have landed are read
+in one batch, as files of one landing have no order among themselves.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pedalytics.plans.analytics import with_price
 from pedalytics.plans.silver import type_sales
 from pedalytics.streaming.ingest import landed_sales_stream
 
-WATERMARK = "3 days"
+MAX_LATENESS = 3
 
 
 def daily_revenue_of(typed: DataFrame, products: DataFrame) -> DataFrame:
@@ -68,10 +70,15 @@ def daily_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.select("OrderDate", "_r.lines", "_r.units", "_r.revenue")
 
 
-def watermarked_lines_of(typed: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    timed = typed.where(F.col("OrderDate").isNotNull()).withColumn("event_time", F.col("OrderDate").cast("timestamp"))
+def on_time(typed: DataFrame, max_lateness: int = MAX_LATENESS) -> DataFrame:
+    """Lines that landed 0 to ``max_lateness`` days after their order date."""
+    return typed.where(F.datediff(F.to_date("LoadedAt"), "OrderDate").between(0, max_lateness))
+
+
+def watermarked_lines_of(typed: DataFrame, max_lateness: int = MAX_LATENESS) -> DataFrame:
+    timed = on_time(typed, max_lateness).withColumn("event_time", F.col("OrderDate").cast("timestamp"))
     return (
-        timed.withWatermark("event_time", watermark)
+        timed.withWatermark("event_time", f"{max_lateness + 1} days")
         .groupBy(F.window("event_time", "1 day").alias("day"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(F.to_date(F.col("day.start")).alias("OrderDate"), "lines")
@@ -83,12 +90,11 @@ def start_watermarked_daily_lines(
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    watermark: str = WATERMARK,
-    max_files_per_trigger: int | None = 1,
+    max_lateness: int = MAX_LATENESS,
 ) -> StreamingQuery:
-    stream = type_sales(landed_sales_stream(spark, landing_dir, max_files_per_trigger))
+    stream = type_sales(landed_sales_stream(spark, landing_dir), keep_lineage=True)
     return (
-        watermarked_lines_of(stream, watermark)
+        watermarked_lines_of(stream, max_lateness)
         .writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)

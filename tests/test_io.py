@@ -159,3 +159,30 @@ def test_raw_tables_as_sql_views(spark, tiny):
         "SELECT COUNT(*) AS n FROM products p JOIN product_subcategories s USING (ProductSubcategoryKey)"
     ).first().n
     assert got == t.products.join(t.product_subcategories, "ProductSubcategoryKey").count()
+
+
+def test_a_landing_that_failed_is_landed_again(spark, tmp_path):
+    folder = tmp_path / "Products"
+    (folder / "_temporary").mkdir(parents=True)
+    rows = spark.createDataFrame([(1,)], "k int")
+    assert landing.land(rows, str(folder), mode="ignore") and not landing.land(rows, str(folder), mode="ignore")
+    assert landing.read_landed(spark, str(folder), "k int").count() == 1
+
+
+def test_publishing_never_drops_a_managed_table(spark):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS owned")
+    spark.range(3).write.mode("overwrite").saveAsTable("owned.dim_x")
+    with pytest.raises(gold.TableExistsError):
+        gold.publish_star(spark, {"dim_x": spark.range(1)}, new_run_folder(spark, "gold"), "owned", overwrite=True)
+    assert spark.table("owned.dim_x").count() == 3
+
+
+def test_quarantine_of_clean_lines_is_empty(spark, tiny, tmp_path):
+    bad = quality.quarantine_bad_sales_lines(spark, tiny)
+    tables = RawTables(spark, tiny)
+    keys = ["OrderNumber", "OrderLineItem", "LoadedAt"]
+    tables.order_lines.join(bad.select(*keys), keys, "left_anti").select(tables.order_lines.columns).write.parquet(f"{tmp_path}/order_lines.parquet")
+    for name in ("products", "customers"):
+        tables.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    clean = quality.quarantine_bad_sales_lines(spark, str(tmp_path))
+    assert clean.count() == 0 and clean.columns == bad.columns

@@ -225,6 +225,19 @@ def test_recommendations_beat_random_on_held_out_purchases(spark, sf001):
     assert users > 0 and hits > 2 * random_hits
 
 
+def test_lines_that_land_later_the_same_day_are_merged(spark, tiny):
+    lines = RawTables(spark, tiny).order_lines
+    day = lines.groupBy(F.to_date("LoadedAt").alias("d")).count().orderBy(F.desc("count")).first().d
+    loaded = lines.where(F.to_date("LoadedAt") == day)
+    times = sorted(r.LoadedAt for r in loaded.select("LoadedAt").distinct().collect())
+    noon = times[len(times) // 2 - 1]
+    root = new_run_folder(spark, "upsert_test")
+    orders.merge_loads(spark, root, loaded.where(F.col("LoadedAt") <= F.lit(noon)))
+    orders.merge_loads(spark, root, loaded)
+    want, got = orders.current_lines(loaded), orders.read_state(spark, root)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_merge_ignores_a_half_written_version(spark, tiny):
     import os
 
