@@ -49,10 +49,11 @@ def fit_centres(vectors: DataFrame, lists: int, sample: int = 20_000, turns: int
 
 def scan(query: np.ndarray, candidates: np.ndarray, k: int, block: int = 16, error: float = 2.1) -> np.ndarray:
     """Indexes of the candidates that may be among the ``k`` nearest; all are rotated unit vectors."""
-    dims, survivors = len(query), []
+    dims, survivors, distances = len(query), [], []
     best = np.empty(0)
-    for start in range(0, len(candidates), 1024):
-        alive = np.arange(start, min(start + 1024, len(candidates)))
+    edges = [0, *range(min(64, len(candidates)), len(candidates), 1024), len(candidates)]  # a few set the first limit
+    for start, end in zip(edges, edges[1:]):
+        alive = np.arange(start, end)
         so_far = np.zeros(len(alive))
         limit = np.partition(best, k - 1)[k - 1] if len(best) >= k else math.inf
         for low in range(0, dims, block):
@@ -63,8 +64,11 @@ def scan(query: np.ndarray, candidates: np.ndarray, k: int, block: int = 16, err
             near = so_far <= limit * slack + 1e-12
             alive, so_far = alive[near], so_far[near]
         survivors.append(alive)
+        distances.append(so_far)
         best = np.sort(np.concatenate([best, so_far]))[:k]
-    return np.concatenate(survivors) if survivors else np.empty(0, int)
+    found, so_far = np.concatenate(survivors), np.concatenate(distances)
+    # Only what ties with the last of the k or beats it goes on to exact scores.
+    return found[so_far <= best[-1] * (1 + 1e-9) + 1e-12] if len(best) else found
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.65, block_rows: int = 20_000) -> DataFrame:
