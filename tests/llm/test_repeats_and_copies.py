@@ -10,7 +10,7 @@ import xxhash
 
 from pedalytics.llm import repeats, simhash
 from pedalytics.llm.components import components
-from tests.llm.rows import documents, odd_texts, sentence
+from tests.llm.rows import documents, odd_texts
 
 
 def without_repeats(texts: list[bytes], span: int) -> list[tuple[int, int, bytes]]:
@@ -32,7 +32,6 @@ def test_repeats_match_brute_force(spark, most):
     rows = [r for r in odd_texts() if len(r[1] or "") < 50_000]
     want = without_repeats([(t or "").encode() for _, t in rows], 200)
     got = repeats.drop_repeats(documents(spark, rows), most=most).collect()
-    key = lambda x: (x[0] is None, x)
     assert sorted(((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=lambda x: (str(x[0]), x[1:])) == sorted(
         ((i, *w) for (i, _), w in zip(rows, want)), key=lambda x: (str(x[0]), x[1:])
     )
