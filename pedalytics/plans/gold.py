@@ -163,7 +163,9 @@ def net_sales_by_product_pairs(sales: DataFrame, returns: DataFrame) -> DataFram
     skew handling.
     """
     r = returns.select("ProductKey", "ReturnQuantity")
-    return sales.join(r, "ProductKey", "left").select(
+    # Always dealt out anew: a compact file read by one task would multiply its rows there.
+    dealt = sales.repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.join(r, "ProductKey", "left").select(
         "OrderDate",
         "ProductKey",
         "CustomerKey",
