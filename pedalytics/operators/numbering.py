@@ -8,11 +8,11 @@ partition (a table with one row per partition), the running offsets of that
 small table are broadcast back, and each row's number is its partition's
 offset plus its position inside the partition.
 
-The range-partitioned, sorted rows are checkpointed once to the session's
-shared checkpoint folder before they are counted and numbered. Range bounds
-are sampled per exchange, so two independent evaluations could cut the
-partitions differently; reading sizes and positions from one fixed copy
-keeps them consistent, also when an executor is lost and work is redone.
+The sorted rows are written once, with their partition and position, below the
+session's shared checkpoint folder. Range bounds are sampled per exchange, so
+two evaluations could cut the partitions differently; sizes and numbers both
+come from the one written copy, also when an executor is lost and work is
+redone. Counting reads the partition column alone.
 """
 
 from __future__ import annotations
@@ -20,9 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalytics.session import checkpoint_root
+from pedalytics.session import new_run_folder
 
 _TIE, _PART, _POS, _OFFSET = "_nb_tie", "_nb_part", "_nb_pos", "_nb_offset"
+ROWS_PER_PARTITION = 2_000_000
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Shuffle partitions that hold at most about ``ROWS_PER_PARTITION`` rows; the count reads no columns."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION))
 
 
 def number_rows(
@@ -34,24 +40,21 @@ def number_rows(
     """Append ``id_col`` numbering all rows 1..N in ``order_by`` order.
 
     Rows that tie on ``order_by`` get consecutive numbers in an unspecified
-    but stable order. The range-sorted rows are checkpointed when this
-    function is called; the returned DataFrame reads that copy.
+    but stable order. The range-sorted rows are written when this function is
+    called; the returned DataFrame reads that copy. ``num_partitions`` follows
+    the size of ``df`` unless given.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
     sort_cols = [*order_by, F.col(_TIE).asc()]
-    checkpoint_root(spark)
-    fixed = keyed.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint()
-    ranged = (
-        fixed.withColumn(_PART, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33),
-        )
-    )
+    ranged = keyed.repartitionByRange(num_partitions or partitions_for(df), *sort_cols).sortWithinPartitions(*sort_cols)
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    path = new_run_folder(spark, "numbering")
+    ranged.drop(_TIE).withColumns({_PART: part, _POS: position}).write.parquet(path)
+    ranged = spark.read.parquet(path)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_nb_rows"))
-    # One row per partition: the running sum runs over at most n rows.
+    # One row per partition: the running sum runs over that many rows.
     offsets = sizes.select(
         _PART,
         F.coalesce(
@@ -64,4 +67,4 @@ def number_rows(
     numbered = ranged.join(F.broadcast(offsets), _PART).withColumn(
         id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long")
     )
-    return numbered.drop(_TIE, _PART, _POS, _OFFSET)
+    return numbered.drop(_PART, _POS, _OFFSET)

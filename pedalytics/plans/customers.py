@@ -9,7 +9,7 @@ customer table, so a heavy buyer never sends all its lines to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions import (
@@ -70,12 +70,10 @@ def rfm(sales: DataFrame, products: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
 
 def _buyer_months(sales: DataFrame) -> DataFrame:
-    p = purchases(sales)
-    return p.select("CustomerKey", period_index(F.year("OrderDate"), F.month("OrderDate"), 12).alias("m")).distinct()
-
-
-def _first_month(months: DataFrame) -> DataFrame:
-    return months.groupBy("CustomerKey").agg(F.min("m").alias("first_m"))
+    """One row per buyer and month (``m``) with a purchase, beside the buyer's first month."""
+    month = period_index(F.year("OrderDate"), F.month("OrderDate"), 12)
+    per = purchases(sales).groupBy("CustomerKey").agg(F.collect_set(month).alias("_months"))
+    return per.select("CustomerKey", F.array_min("_months").alias("first_m"), F.explode("_months").alias("m"))
 
 
 def _year_month(idx: str, year: str, month: str):
@@ -84,13 +82,12 @@ def _year_month(idx: str, year: str, month: str):
 
 def retention_by_cohort(sales: DataFrame) -> DataFrame:
     """Share of each first-purchase month's buyers active ``k`` months later."""
-    months = _buyer_months(sales)
-    first = _first_month(months)
-    sizes = first.groupBy("first_m").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = months.join(first, "CustomerKey").groupBy("first_m", (F.col("m") - F.col("first_m")).alias("k")).agg(
+    active = _buyer_months(sales).groupBy("first_m", (F.col("m") - F.col("first_m")).alias("k")).agg(
         F.count(F.lit(1)).alias("active")
     )
-    return active.join(sizes, "first_m").select(
+    # Everyone is active in their first month. The window spans one row per cohort and month.
+    size = F.max(F.when(F.col("k") == 0, F.col("active"))).over(Window.partitionBy("first_m"))
+    return active.withColumn("cohort_size", size).select(
         *_year_month("first_m", "cohort_year", "cohort_month"),
         F.col("k").cast("int").alias("months_since"),
         "active",
@@ -101,9 +98,7 @@ def retention_by_cohort(sales: DataFrame) -> DataFrame:
 
 def first_time_vs_returning(sales: DataFrame) -> DataFrame:
     """Per month, buyers whose first purchase falls in it and buyers seen before."""
-    months = _buyer_months(sales)
-    tagged = months.join(_first_month(months), "CustomerKey")
-    grouped = tagged.groupBy("m").agg(
+    grouped = _buyer_months(sales).groupBy("m").agg(
         F.count_if(F.col("m") == F.col("first_m")).alias("new_buyers"),
         F.count_if(F.col("m") > F.col("first_m")).alias("returning_buyers"),
     )

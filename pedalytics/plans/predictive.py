@@ -1,8 +1,8 @@
 """Predictive analyses: customer segments, churn scores, demand forecasts
 and product recommendations.
 
-Model fitting uses Spark MLlib (distributed k-means, logistic regression and
-alternating least squares); features are built with DataFrame aggregations
+Model fitting uses Spark MLlib (distributed k-means and logistic regression);
+features are built with DataFrame aggregations
 and per-customer windows whose partitions hold one customer's handful of
 periods. Only model parameters, a few scalars and k centres ever reach the
 driver.
@@ -15,7 +15,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -207,34 +206,33 @@ def monthly_units(sales, products, subcategories, categories, territories) -> Da
 
 
 def seasonal_forecast(units: DataFrame, horizon: int = HORIZON, history_end: int | None = None) -> DataFrame:
-    """Seasonal naive forecast scaled by the latest year-over-year trend.
+    """Forecast all demand of a month, then share it out among the series.
 
-    For each category and country, month ``end + h`` is forecast as the units
-    of the same month a year earlier times the ratio of the last twelve
-    months to the twelve before (1 when that earlier year sold nothing).
+    A single category and country sells too little for a season of its own, so
+    the season comes from all of them together: a month is forecast as the mean
+    of the same month a year earlier and the average of the latest three
+    months. Each category and country gets its share of the last twelve months.
     Missing months count as zero. ``history_end`` (a month index) cuts the
     history, which is how the forecast is back-tested.
     """
     if history_end is not None:
         units = units.where(F.col("mi") <= history_end)
     end = F.lit(history_end) if history_end is not None else units.select(F.max("mi")).scalar()
-    keys = ["CategoryName", "Country"]
-    recent = F.sum(F.when(F.col("mi") > end - F.lit(12), F.col("units")).otherwise(0.0))
-    before = F.sum(F.when((F.col("mi") <= end - F.lit(12)) & (F.col("mi") > end - F.lit(24)), F.col("units")).otherwise(0.0))
-    trend = units.groupBy(*keys).agg(recent.alias("_recent"), before.alias("_before")).select(
-        *keys, F.when(F.col("_before") > 0, F.col("_recent") / F.col("_before")).otherwise(1.0).alias("_growth")
-    )
-    targets = trend.select(*keys, "_growth", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn(
+    year = units.where(F.col("mi") > end - F.lit(12))
+    all_units = F.sum("units")
+    recent = year.agg(F.coalesce(F.sum(F.when(F.col("mi") > end - F.lit(3), F.col("units"))), F.lit(0.0)) / 3).scalar()
+    whole = year.agg(all_units).scalar()
+    series = year.groupBy("CategoryName", "Country").agg(F.coalesce(F.try_divide(all_units, whole), F.lit(0.0)).alias("_share"))
+    last_year = year.groupBy((F.col("mi") + 12).alias("mi")).agg(all_units.alias("_last_year"))
+    targets = series.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).withColumn(
         "mi", end + F.col("horizon")
     )
-    base = units.select(*keys, (F.col("mi") + 12).alias("mi"), F.col("units").alias("_base"))
-    f = targets.join(base, [*keys, "mi"], "left")
-    return f.select(
-        *keys,
+    return targets.join(last_year, "mi", "left").select(
+        "CategoryName", "Country",
         F.floor(F.col("mi") / 12).cast("int").alias("Year"),
         (F.col("mi") % 12 + 1).cast("int").alias("Month"),
         F.col("horizon").cast("int").alias("horizon"),
-        (F.coalesce(F.col("_base"), F.lit(0.0)) * F.col("_growth")).alias("forecast_units"),
+        (F.col("_share") * (F.coalesce("_last_year", F.lit(0.0)) + recent) / 2).alias("forecast_units"),
     )
 
 
@@ -242,32 +240,40 @@ def seasonal_forecast(units: DataFrame, horizon: int = HORIZON, history_end: int
 
 
 def purchase_strength(sales: DataFrame) -> DataFrame:
-    """Implicit feedback: sales lines per known (customer, product) pair."""
+    """Sales lines per known (customer, product) pair."""
     p = sales.where(F.col("CustomerKey").isNotNull() & F.col("ProductKey").isNotNull())
-    return p.groupBy("CustomerKey", "ProductKey").agg(F.count(F.lit(1)).cast("float").alias("strength"))
-
+    return p.groupBy("CustomerKey", "ProductKey").agg(F.count(F.lit(1)).alias("strength"))
 
-def fit_recommender(strength: DataFrame, rank: int = 16, seed: int = 42):
-    als = ALS(
-        userCol="_user", itemCol="_item", ratingCol="strength", implicitPrefs=True, rank=rank,
-        maxIter=10, regParam=0.05, alpha=20.0, seed=seed, coldStartStrategy="drop", nonnegative=True,
-    )
-    # ALS takes 32-bit ids; keys beyond that range fail the cast instead of colliding
-    ids = strength.select(
-        F.col("CustomerKey").cast("int").alias("_user"), F.col("ProductKey").cast("int").alias("_item"), "strength"
-    )
-    return als.fit(ids)
 
+def recommendations(strength: DataFrame, k: int = 10, prior: int = 1000) -> DataFrame:
+    """The ``k`` products each customer is most likely to buy next.
 
-def recommendations(strength: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products each customer is most likely to buy next."""
-    model = fit_recommender(strength)
-    recs = model.recommendForAllUsers(k)
-    return recs.select(F.col("_user").cast("bigint").alias("CustomerKey"), F.posexplode("recommendations").alias("pos", "r")).select(
-        "CustomerKey",
-        F.col("r._item").cast("bigint").alias("ProductKey"),
-        F.col("r.rating").cast("double").alias("score"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
+    ``score`` is the expected share of a product in the customer's next lines:
+    their own purchases, smoothed by ``prior`` lines bought like everybody's.
+    A product the customer never bought ranks by its popularity alone, so the
+    ``k`` most popular products and the customer's own are all the candidates
+    there can be. Ties go to the smaller key.
+    """
+    checkpoint_root(strength.sparkSession)
+    strength = strength.checkpoint()
+    lines = strength.agg(F.sum("strength")).scalar()
+    shares = strength.groupBy("ProductKey").agg((F.sum("strength") / lines).alias("share"))
+    candidate = F.struct("ProductKey", "share", "strength")
+    popular = shares.orderBy(F.desc("share"), "ProductKey").limit(k).withColumn("strength", F.lit(0).cast("long"))
+    per = strength.join(shares, "ProductKey").groupBy("CustomerKey").agg(
+        F.sum("strength").alias("_lines"), F.collect_list(candidate).alias("_own")
+    ).withColumn("_popular", popular.agg(F.collect_list(candidate)).scalar())
+    owned = F.transform("_own", lambda x: x["ProductKey"])
+    others = F.filter("_popular", lambda x: ~F.array_contains(owned, x["ProductKey"]))
+    scored = F.transform(
+        F.concat("_own", others),
+        lambda x: F.struct(
+            (-(x["strength"] + prior * x["share"]) / (F.col("_lines") + prior)).alias("cost"), x["ProductKey"].alias("ProductKey")
+        ),
+    )
+    best = per.select("CustomerKey", F.posexplode(F.slice(F.array_sort(scored), 1, k)).alias("pos", "r"))
+    return best.select(
+        "CustomerKey", "r.ProductKey", (-F.col("r.cost")).alias("score"), (F.col("pos") + 1).cast("int").alias("rank")
     )
 
 

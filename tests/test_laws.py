@@ -202,27 +202,40 @@ def test_demand_forecast_backtest(spark, sf001):
     t = RawTables(spark, sf001)
     units = predictive.monthly_units(type_sales(t.order_lines), t.products, t.product_subcategories, t.product_categories, t.territories)
     end = units.agg(F.max("mi")).first()[0]
-    fc = predictive.seasonal_forecast(units, history_end=end - 6)
-    actual = units.where(F.col("mi") > end - 6).select("CategoryName", "Country", (F.floor(F.col("mi") / 12)).cast("int").alias("Year"), (F.col("mi") % 12 + 1).cast("int").alias("Month"), "units")
-    j = fc.join(actual, ["CategoryName", "Country", "Year", "Month"], "left").fillna({"units": 0.0}).toPandas()
-    wape = (j.forecast_units - j.units).abs().sum() / j.units.sum()
-    assert wape < 0.5
+    history = units.toPandas().pivot_table(index=["CategoryName", "Country"], columns="mi", values="units", fill_value=0.0)
+    error, last_year, recent = 0.0, 0.0, 0.0
+    fc = predictive.seasonal_forecast(units, history_end=end - 6).toPandas()
+    for r in fc.itertuples():
+        series = history.loc[(r.CategoryName, r.Country)]
+        month = end - 6 + r.horizon
+        error += abs(r.forecast_units - series[month])
+        last_year += abs(series[month - 12] - series[month])
+        recent += abs(series[end - 8 : end - 6].mean() - series[month])
+    assert error < min(last_year, recent)
     assert predictive.demand_forecast(spark, sf001).agg(F.max("horizon")).first()[0] == 6
 
 
-def test_recommendations_beat_random_on_held_out_purchases(spark, sf001):
+def test_recommendations_match_popularity_on_held_out_purchases(spark, sf001):
     t = RawTables(spark, sf001)
     sales = type_sales(t.order_lines).where(F.col("OrderDate").isNotNull())
     cut = sales.agg(F.max("OrderDate")).first()[0]
     train = sales.where(F.col("OrderDate") <= F.date_sub(F.lit(cut), 90))
     test = sales.where(F.col("OrderDate") > F.date_sub(F.lit(cut), 90)).select("CustomerKey", "ProductKey").distinct()
-    recs = predictive.recommendations(predictive.purchase_strength(train))
+    strength = predictive.purchase_strength(train)
+    recs = predictive.recommendations(strength)
+    popular = strength.groupBy("ProductKey").agg(F.sum("strength").alias("n")).orderBy(F.desc("n"), "ProductKey").limit(10)
+    known = test.join(strength.select("CustomerKey").distinct(), "CustomerKey")
     hits = recs.join(test, ["CustomerKey", "ProductKey"]).count()
-    users = recs.select("CustomerKey").distinct().join(test.select("CustomerKey").distinct(), "CustomerKey").count()
-    products = t.products.count()
-    per_user_test = test.join(recs.select("CustomerKey").distinct(), "CustomerKey").count()
-    random_hits = per_user_test * 10 / products
-    assert users > 0 and hits > 2 * random_hits
+    assert hits >= known.join(popular, "ProductKey").count()
+    assert recs.groupBy("CustomerKey").count().where("count <> 10").isEmpty()
+
+
+def test_own_purchases_outweigh_popularity_and_long_keys_work(spark):
+    far = 1 << 40
+    rows = [(far, 1, 500), (far, far, 2000), (7, 2, 3000), (7, 3, 3000)]
+    recs = predictive.recommendations(spark.createDataFrame(rows, "CustomerKey long, ProductKey long, strength long"), k=2)
+    found = {(r.CustomerKey, r["rank"]): r.ProductKey for r in recs.collect()}
+    assert found == {(far, 1): far, (far, 2): 1, (7, 1): 2, (7, 2): 3}
 
 
 def test_lines_that_land_later_the_same_day_are_merged(spark, tiny):
