@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pedalytics import schemas
 from pedalytics.functions import parse_mdy
 from pedalytics.session import new_run_folder
-from pedalytics.sources.sinks import WriteReport, write_once
+from pedalytics.sources.sinks import WriteReport, data_files, merge_files, write_once
 from pedalytics.sources.tables import RawTables
 
 
@@ -124,6 +124,19 @@ def build_silver(tables: RawTables, silver_root: str, mode: str = "ignore") -> d
     return reports
 
 
+def compact_table(spark: SparkSession, source: str, folder: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the files of a Silver table into a new folder and report what came of it."""
+    merged = data_files(spark.read.parquet(merge_files(spark, source, folder, target_bytes)))
+    before = data_files(spark.read.parquet(source)).agg(F.count(F.lit(1))).scalar()
+    return merged.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        before.alias("files_before"),
+        F.count(F.lit(1)).alias("files_after"),
+        F.count_if(F.col("file_size") < target_bytes / 2).alias("undersized_files"),
+        F.count_if(F.col("file_size") > 2 * target_bytes).alias("oversized_files"),
+    )
+
+
 def _silver_job(spark: SparkSession, root: str, name: str, silver_root: str | None) -> DataFrame:
     raw_name, typer = SILVER_TABLES[name]
     target_root = silver_root or new_run_folder(spark, "silver")

@@ -29,6 +29,7 @@ PRODUCTS = _struct(
     ("ModelName", S), ("ProductDescription", S), ("ProductColor", S), ("ProductSize", S),
     ("ProductStyle", S), ("ProductCost", MONEY), ("ProductPrice", MONEY),
 )
+PRICE_LISTS = _struct(("ProductKey", L), ("PriceDate", S), ("ListPrice", MONEY), ("SourceFile", S), ("LoadedAt", TS))
 PRODUCT_CATEGORIES = _struct(("ProductCategoryKey", I), ("CategoryName", S))
 PRODUCT_SUBCATEGORIES = _struct(
     ("ProductSubcategoryKey", I), ("SubcategoryName", S), ("ProductCategoryKey", I),
@@ -46,6 +47,7 @@ RAW_SCHEMAS = {
     "order_lines": RAW_ORDER_LINES,
     "product_returns": RAW_PRODUCT_RETURNS,
     "products": PRODUCTS,
+    "product_price_lists": PRICE_LISTS,
     "product_categories": PRODUCT_CATEGORIES,
     "product_subcategories": PRODUCT_SUBCATEGORIES,
     "territories": TERRITORIES,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -63,3 +64,28 @@ def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def data_files(df: DataFrame) -> DataFrame:
+    """The files behind ``df`` that hold rows: file_path, file_size and rows ``n``."""
+    return df.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("n"))
+
+
+def merge_files(spark: SparkSession, source: str, folder: str, target_bytes: int) -> str:
+    """Rewrite the Parquet table at ``source`` as files of about ``target_bytes``; returns where.
+
+    The result goes to a new folder below ``folder``; ``source`` stays as it is,
+    so readers can go on until the merge is done. Many small files take more
+    room than the same rows together, so a first result of small files is merged
+    once more by its own size.
+    """
+    path, count = source, None
+    while True:
+        rows = spark.read.parquet(path)
+        size = data_files(rows).agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0]
+        if count == 1 or (count and size >= count * target_bytes * 0.7):
+            return path
+        wanted = max(1, round(size / target_bytes))
+        count = min(wanted, count - 1) if count else wanted
+        path = f"{folder.rstrip('/')}/{count}-files"
+        rows.repartition(count).write.parquet(path)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalytics import schemas
-from pedalytics.plans import gold, layers, quality
+from pedalytics.plans import gold, layers, quality, silver
 from pedalytics.session import new_run_folder
 from pedalytics.sources import landing
 from pedalytics.sources.sinks import write_once
@@ -186,3 +186,32 @@ def test_quarantine_of_clean_lines_is_empty(spark, tiny, tmp_path):
         tables.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
     clean = quality.quarantine_bad_sales_lines(spark, str(tmp_path))
     assert clean.count() == 0 and clean.columns == bad.columns
+
+
+def test_ranking_landed_text_equals_ranking_parquet(spark, tiny):
+    from pedalytics.plans.analytics import top_categories_by_revenue
+
+    assert layers.top_categories_over_bronze(spark, tiny).collect() == top_categories_by_revenue(spark, tiny).collect()
+
+
+def test_storage_counts_the_files_of_every_table(spark, tiny):
+    root = new_run_folder(spark, "storage_test")
+    found = {(r.layer, r.table_name): r for r in layers.storage_by_layer(spark, tiny, root).collect()}
+    assert len(found) == 8 + 8 + 5
+    assert all(found["bronze", n].rows == r.rows for (layer, n), r in found.items() if layer == "silver")
+    assert found["silver", "sales"].rows == RawTables(spark, tiny).order_lines.count()
+    folder = f"{_local(root)}/silver/sales"
+    sizes = [os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder) if f.startswith("part-")]
+    assert (found["silver", "sales"].files, found["silver", "sales"].bytes) == (len(sizes), sum(sizes))
+
+
+def test_merging_files_keeps_rows_and_reaches_the_size(spark, tiny):
+    base = new_run_folder(spark, "merge_test")
+    lines = RawTables(spark, tiny).order_lines
+    lines.repartition(60).write.parquet(f"{base}/small")
+    target = 40_000
+    report = silver.compact_table(spark, f"{base}/small", f"{base}/merged", target).first()
+    assert (report.rows, report.files_before, report.oversized_files) == (lines.count(), 60, 0)
+    assert report.undersized_files <= 1 and 1 < report.files_after < 60
+    back = spark.read.parquet(f"{base}/merged/{report.files_after}-files")
+    assert back.exceptAll(lines).isEmpty() and lines.exceptAll(back).isEmpty()

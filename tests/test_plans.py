@@ -30,3 +30,9 @@ def test_no_python_in_plans(spark, tiny, name):
     plan = _plan(job(spark, tiny))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+@pytest.mark.parametrize("name", ["star_integrity", "yoy_growth", "qoq_growth", "customer_churn", "cohort_retention", "new_vs_returning_customers"])
+def test_sales_lines_are_read_once(spark, tiny, name):
+    plan = CASES[name][0](spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [OrderDate#") == 1
