@@ -27,8 +27,11 @@ ROWS_PER_PARTITION = 2_000_000
 
 
 def partitions_for(df: DataFrame) -> int:
-    """Shuffle partitions that hold at most about ``ROWS_PER_PARTITION`` rows; the count reads no columns."""
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PARTITION))
+    """One partition per core, or more to hold at most about ``ROWS_PER_PARTITION`` rows each.
+
+    Counting the rows reads no columns.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_PARTITION))
 
 
 def number_rows(
