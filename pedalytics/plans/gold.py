@@ -8,6 +8,8 @@ Dimensions keep the source keys; only the fact gets a generated number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,12 @@ FACT_COLUMNS = [
 ]
 
 
-def sales_ledger(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def sales_ledger(sales: DataFrame, returns: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Purchases and returns as one signed ledger, without the row number.
 
     Queries that only aggregate the fact use this directly: numbering needs a
     global order and is only paid for when the number itself is published.
+    ``also`` names columns of both tables to keep.
     """
     purchases = sales.select(
         F.col("OrderDate").alias("TransactionDate"),
@@ -44,6 +47,7 @@ def sales_ledger(sales: DataFrame, returns: DataFrame) -> DataFrame:
         F.lit(0).alias("ReturnQuantity"),
         "StockDate",
         F.col("OrderQuantity").alias("NetQuantity"),
+        *also,
     )
     refunds = returns.select(
         F.col("ReturnDate").alias("TransactionDate"),
@@ -58,6 +62,7 @@ def sales_ledger(sales: DataFrame, returns: DataFrame) -> DataFrame:
         F.col("ReturnQuantity"),
         F.lit(None).cast("date").alias("StockDate"),
         (-F.col("ReturnQuantity")).alias("NetQuantity"),
+        *also,
     )
     return purchases.unionByName(refunds)
 

@@ -11,7 +11,6 @@ and among rows loaded at the same moment the one with the larger quantity.
 from __future__ import annotations
 
 import math
-import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pedalytics.operators.latest import latest_per_key
 from pedalytics.plans.analytics import with_price
 from pedalytics.schemas import RAW_ORDER_LINES
 from pedalytics.session import checkpoint_root, new_run_folder
-from pedalytics.sources.sinks import path_exists
+from pedalytics.sources.loads import LoadedTable
 from pedalytics.sources.tables import RawTables
 
 LINE_COLUMNS = [f.name for f in RAW_ORDER_LINES.fields]
@@ -138,63 +137,40 @@ def rules_from_pairs(pairs: DataFrame, items: DataFrame, order_count, min_confid
 # ---------------------------------------------------------------- keyed merge
 
 
-def _ledger(spark: SparkSession, table_root: str) -> DataFrame | None:
-    path = f"{table_root}/_applied_loads"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-def _latest(ledger: DataFrame | None) -> tuple[int, str | None]:
-    """The latest version number and the folder holding it."""
-    if ledger is None:
-        return 0, None
-    row = ledger.agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version")).first()
-    return int(row.version or 0), row.folder
-
-
 def current_version(spark: SparkSession, table_root: str) -> int:
-    return _latest(_ledger(spark, table_root.rstrip("/")))[0]
+    parts = LoadedTable(spark, table_root).parts()
+    return parts[-1].version if parts else 0
 
 
 def read_state(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The latest version of the keyed table, or None before the first merge."""
-    _, folder = _latest(_ledger(spark, table_root.rstrip("/")))
-    return None if folder is None else spark.read.schema(RAW_ORDER_LINES).parquet(folder)
+    """The keyed table, or None before the first merge.
+
+    Every part holds one row per key; a key found in several is settled here.
+    """
+    folders = [p.folder for p in LoadedTable(spark, table_root).parts()]
+    if not folders:
+        return None
+    rows = spark.read.schema(RAW_ORDER_LINES).parquet(*folders)
+    return rows if len(folders) == 1 else current_lines(rows)
 
 
 def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> int:
     """Merge landed lines into the keyed table at ``table_root``; return its version.
 
-    The table's ledger records, per landed file, the latest ``LoadedAt``
-    applied. Lines up to that time are skipped, so re-running an applied load
-    changes nothing, and lines that land later the same day still count. Each merge writes a complete new
-    version of the table into a folder of its own (earlier versions stay as
-    they are) and only then records the loads it applied together with that
-    folder; readers follow the ledger, so a merge that dies half way leaves
-    an unread folder and the retry simply writes another. Because the winner
-    of a key does not depend on arrival order, merging loads one by one or
-    all at once gives the same table.
+    Lines of loads applied before are skipped, so re-running a load changes
+    nothing, and lines that land later the same day still count. A merge writes
+    the winners of its own load only. Because the winner of a key does not
+    depend on arrival order, merging loads one by one or all at once gives the
+    same table.
     """
-    table_root = table_root.rstrip("/")
-    rows = incoming.select(LINE_COLUMNS)
-    ledger = _ledger(spark, table_root)
-    version, folder = _latest(ledger)
-    if ledger is not None:
-        applied = ledger.groupBy("SourceFile").agg(F.max("loaded_until").alias("_until"))
-        rows = rows.join(applied, "SourceFile", "left").where(F.coalesce(F.col("LoadedAt") > F.col("_until"), F.lit(True)))
-        rows = rows.select(LINE_COLUMNS)
-    if rows.isEmpty():
-        return version
-    loads = rows.groupBy("SourceFile").agg(F.max("LoadedAt").alias("loaded_until"))
-    combined = rows
-    if folder is not None:
-        combined = spark.read.schema(RAW_ORDER_LINES).parquet(folder).unionByName(combined)
-    new_version = version + 1
-    target = f"{table_root}/version={new_version:06d}-{uuid.uuid4().hex[:12]}"
-    current_lines(combined).write.mode("errorifexists").parquet(target)
-    loads.select(
-        "SourceFile", "loaded_until", F.lit(new_version).alias("version"), F.lit(target).alias("folder")
-    ).write.mode("append").parquet(f"{table_root}/_applied_loads")
-    return new_version
+    table = LoadedTable(spark, table_root)
+    rows = table.unapplied(incoming.select(LINE_COLUMNS))
+    return current_version(spark, table_root) if rows.isEmpty() else table.add(current_lines(rows), rows)
+
+
+def compact_state(spark: SparkSession, table_root: str) -> int:
+    """Write the keyed table as one part, so that reading it has nothing to settle; return its version."""
+    return LoadedTable(spark, table_root).replace(read_state(spark, table_root))
 
 
 def load_batches(lines: DataFrame, batches: int) -> list[tuple]:

@@ -38,13 +38,14 @@ def type_sales(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
     return raw.select(cols)
 
 
-def type_returns(raw: DataFrame) -> DataFrame:
-    """Typed return records; lineage columns are dropped."""
+def type_returns(raw: DataFrame, keep_lineage: bool = False) -> DataFrame:
+    """Typed return records, with or without their lineage columns."""
     return raw.select(
         parse_mdy("ReturnDate").alias("ReturnDate"),
         F.col("TerritoryKey").cast("int").alias("TerritoryKey"),
         F.col("ProductKey").cast("bigint").alias("ProductKey"),
         F.col("ReturnQuantity").cast("int").alias("ReturnQuantity"),
+        *([F.col("SourceFile"), F.col("LoadedAt").cast("timestamp_ntz").alias("LoadedAt")] if keep_lineage else []),
     )
 
 

@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pedalytics.plans import customers, gold, orders, predictive, sketches
+from pedalytics.plans import customers, fact_loads, gold, orders, predictive, sketches
 from pedalytics.plans.silver import type_sales
 from pedalytics.session import new_run_folder
+from pedalytics.sources.loads import LoadedTable
 from pedalytics.sources.tables import RawTables
 from tests.oracle import duck_rows
 
@@ -66,6 +67,32 @@ def test_upsert_one_merge_equals_many_and_reruns_are_no_ops(spark, sf001):
     assert orders.read_state(spark, many).exceptAll(multi).count() == 0
     dedupe = orders.current_lines(lines)
     assert dedupe.exceptAll(multi).count() == 0 and multi.exceptAll(dedupe).count() == 0
+    orders.compact_state(spark, many)
+    assert len(LoadedTable(spark, many).parts()) == 1
+    assert orders.read_state(spark, many).exceptAll(multi).count() == 0
+    assert orders.merge_loads(spark, many, lines) == version + 1
+
+
+def test_fact_numbers_stay_when_loads_are_appended(spark, tiny):
+    ledger = fact_loads.dated_ledger(RawTables(spark, tiny))
+    one, many = new_run_folder(spark, "fact_test"), new_run_folder(spark, "fact_test")
+    fact_loads.append_loads(spark, one, ledger)
+    loads = orders.load_batches(ledger, 3)
+    seen = None
+    for first, last in loads:
+        load = ledger.where(F.to_date("LoadedAt").between(F.lit(first), F.lit(last)))
+        for _ in range(2):  # applying a load again changes nothing
+            fact_loads.append_loads(spark, many, load)
+        fact = fact_loads.read_fact(spark, many)
+        assert seen is None or seen.exceptAll(fact).count() == 0
+        seen = fact
+    ids = sorted((r.SalesFactID, r.load_date) for r in fact.select("SalesFactID", "load_date").collect())
+    assert [i for i, _ in ids] == list(range(1, ledger.count() + 1))
+    assert [d for _, d in ids] == sorted(d for _, d in ids)
+    order = ["SalesFactID", "load_date", "TransactionDate", "ProductKey"]
+    assert fact_loads.read_fact(spark, one).select(order).exceptAll(fact.select(order)).count() == 0
+    plain = ledger.drop(*fact_loads.LINEAGE)
+    assert fact.select(plain.columns).exceptAll(plain).count() == 0
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
