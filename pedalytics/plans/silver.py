@@ -175,8 +175,3 @@ def silver_territories(spark: SparkSession, root: str, silver_root: str | None =
 def silver_returns(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
     """Typed return records, repeats and orphans kept."""
     return _silver_job(spark, root, "returns", silver_root)
-
-
-def silver_sales(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
-    """All sales lines in one typed table, repeats and re-landed copies kept."""
-    return _silver_job(spark, root, "sales", silver_root)

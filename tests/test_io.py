@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalytics import schemas
-from pedalytics.plans import gold, layers, quality, silver
+from pedalytics.plans import gold, layers, manifest, quality, silver
 from pedalytics.session import new_run_folder
 from pedalytics.sources import landing
 from pedalytics.sources.sinks import write_once
@@ -142,6 +142,19 @@ def test_refresh_rerun_leaves_tables_unchanged(spark, tiny):
     assert {f: os.path.getmtime(os.path.join(silver, f)) for f in os.listdir(silver)} == stamps
 
 
+def test_refresh_from_a_damaged_manifest_lands_nothing(spark, tiny, tmp_path):
+    bad = tmp_path / "manifest.json"
+    bad.write_text('[{"p_rel_url": "x/products.csv", "p_sink_folder": "Products", "p_file_name": "p.txt"},]')
+    with pytest.raises(Exception):
+        manifest.refresh_from_manifest(spark, tiny, str(bad), str(tmp_path / "work"))
+    assert not (tmp_path / "work").exists()
+    good = tmp_path / "good.json"
+    good.write_text(bad.read_text().replace(",]", "]"))
+    row = manifest.refresh_from_manifest(spark, tiny, str(good), str(tmp_path / "work")).first()
+    assert row.status == "ok" and row.rows_landed == row.rows_silver == RawTables(spark, tiny).products.count()
+    assert not (tmp_path / "work" / "gold").exists()  # the other tables that the catalogue needs haven't landed
+
+
 def test_silver_reads_landed_text_not_sources(spark, tiny):
     base = new_run_folder(spark, "bronze_test")
     t = RawTables(spark, tiny)
