@@ -193,7 +193,7 @@ def compare_pieces(pieces: DataFrame, span: int, most: int = 50_000) -> DataFram
         sizes = pieces.groupBy("seed").count()
         large = sizes.where(F.col("count") > most).select("seed")
         some = not large.isEmpty()
-        shards = max(1, pieces.count() // most + 1)
+        shards = pieces.count() // max(1, most // 10) + 1  # several small seeds each; only a large seed fills one
 
         def compare(table: pa.Table) -> pa.Table:
             low, high = table["low"][0].as_py(), table["high"][0].as_py()
