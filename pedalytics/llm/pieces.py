@@ -3,18 +3,18 @@
 A text is cut where white space begins; merges never cross such a cut. Within
 a part, an agenda holds all adjacent pairs that form a piece, best score first.
 Each candidate that comes up is skipped with a small probability, decided by a
-hash of the seed, the part and the pair's position, so one text has many
-segmentations and each can be made again. Whatever was merged, the pieces
-spell the text: characters outside the vocabulary become byte pieces.
+hash of the seed, the document's id, the part's place in the text and the
+candidate's number. So a word is cut in many ways, from place to place, and each
+can be made again. Whatever was merged, the pieces spell the text: characters
+outside the vocabulary become byte pieces.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -29,6 +29,9 @@ from pedalytics.llm.tables import corpus_table
 
 _PART = re.compile(r" *[^ ]*")
 _NEVER = 1 << 40
+#: Characters outside the vocabulary are numbered from here on; ids are smaller.
+_UNKNOWN = 1 << 21
+_NONE = (1 << 22) - 1
 
 
 class Vocabulary(NamedTuple):
@@ -57,16 +60,38 @@ def default_model(folder: str | None = None, name: str = "piece_bpe_32k.model")
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _skips(keys, starts, ranks, dropout: float):
-    """Whether a candidate merge is skipped: a hash of part, position and pair below the dropout."""
-    mixed = (keys ^ (starts * 0x9E3779B1 + ranks * 0x85EBCA6B)) * 0xC2B2AE3D27D4EB4F
-    return (mixed >> 32) & 0xFFFFFFFF < int(dropout * 2**32)
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def encode_part(part: str, vocabulary: Vocabulary, dropout: float = 0.0, seed: int = 0) -> list[int]:
-    """The ids of one part of any length; the agenda is a heap."""
+def word_keys(text_keys: np.ndarray, places: np.ndarray, seed: int) -> np.ndarray:
+    """What decides the skips of a part: a hash of the seed, its text's key and its place in the text."""
+    own = _mixed(text_keys.astype("uint64") + np.uint64(seed))
+    return _mixed(own + places.astype("uint64") * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _passed(keys: np.ndarray, draw: int | np.ndarray, dropout: float) -> np.ndarray:
+    """How many candidates are taken before the next skip, if each is skipped with probability ``dropout``."""
+    drawn = _mixed(keys + np.asarray(draw + 1, "uint64") * np.uint64(0xD1342543DE82EF95))
+    chance = ((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+    return np.minimum(np.log(chance) / np.log1p(-dropout), 1 << 40).astype("int64")
+
+
+def skipped_turns(key: int, length: int, dropout: float) -> list[int]:
+    """The numbers of the candidates that a part of ``length`` characters skips."""
+    if not dropout:
+        return []
+    most = 3 * length  # each merge brings at most two new candidates
+    turns = np.cumsum(_passed(np.full(most, key, "uint64"), np.arange(most), dropout) + 1) - 1
+    return turns[turns < most].tolist()
+
+
+def encode_part(part: str, vocabulary: Vocabulary, skips: Iterable[int] = ()) -> list[int]:
+    """The ids of one part of any length, without the candidates numbered in ``skips``; the agenda is a heap."""
     ids, order, byte_ids = vocabulary
-    symbols, n, key = list(part), len(part), zlib.crc32(part.encode(), seed)
+    symbols, n, skips, turn = list(part), len(part), set(skips), -1
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     agenda: list[tuple[int, int, str]] = []
 
@@ -81,7 +106,8 @@ def encode_part(part: str, vocabulary: Vocabulary, dropout: float = 0.0, seed: i
         j = after[i]
         if not symbols[i] or j >= n or len(symbols[i]) + len(symbols[j]) != len(pair):
             continue  # one side has been merged since
-        if dropout and _skips(key, i, rank, dropout):
+        turn += 1
+        if turn in skips:
             continue
         symbols[i], symbols[j] = pair, ""
         after[i] = after[j]
@@ -98,85 +124,157 @@ def encode_part(part: str, vocabulary: Vocabulary, dropout: float = 0.0, seed: i
 class BatchEncoder:
     """Encodes many short parts at once: each turn takes every part's best pair.
 
-    The symbols of all parts lie in one array. The result is that of
-    ``encode_part``, which long parts and characters outside the vocabulary
-    still take. Up to ``most_parts`` encoded parts are remembered.
+    The result is that of ``encode_part``, which long parts still take. Every
+    part of every text draws its own skips. What a part becomes under given
+    skips is always the same, so that is remembered: a node holds a part with
+    the skips so far, and the next skip leads to another node. Nodes are
+    forgotten when there are more than ``most_nodes``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, seeds: list[int], most_parts: int = 400_000):
-        self.vocabulary, self.dropout, self.seeds = vocabulary, dropout, seeds
-        self.known: list[dict[str, bytes]] = [{} for _ in seeds]
-        self.most = most_parts // len(seeds)
+    def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int, most_nodes: int = 500_000):
+        self.vocabulary, self.dropout, self.seed, self.most = vocabulary, dropout, seed, most_nodes
         ids, order = vocabulary.ids, vocabulary.order
-        chars = sorted((ord(p), i) for p, i in ids.items() if len(p) == 1)
-        self.chars, self.char_ids = (np.array(x, "int64") for x in zip(*chars))
-        splits = sorted(
-            (ids[p[:k]] << 20 | ids[p[k:]], i, order[p])
+        self.chars = np.arange(0x110000, dtype="int64") + _UNKNOWN
+        for p, i in ids.items():
+            if len(p) == 1:
+                self.chars[ord(p)] = i
+        splits = [
+            (ids[p[:k]] << 22 | ids[p[k:]], i, order[p] << 7)
             for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
-        )
-        self.pairs, self.merged, self.ranks = (np.array(x, "int64") for x in zip(*splits))
+        ]
+        # A hash table with open addressing; its last entry stands for all other pairs.
+        self.pairs, self.merged, self.ranks = (np.array(x, "int64") for x in zip(*splits, (-1, 0, _NEVER)))
+        self.bits = len(splits).bit_length() + 3
+        self.table = np.full(1 << self.bits, len(splits), "int32")
+        left = np.arange(len(splits))
+        slot = self._slots(self.pairs[:-1])
+        while len(left):
+            free = left[self.table[slot[left]] == len(splits)]
+            self.table[slot[free]] = free
+            left = left[self.table[slot[left]] != left]
+            slot[left] = (slot[left] + 1) & (1 << self.bits) - 1
+        self._forget()
+
+    def _forget(self) -> None:
+        self.first: dict[str, int] = {}
+        self.next: dict[int, int] = {}
+        self.parts: list[str] = []
+        self.skips: list[int] = []  # bit by bit
+        self.spelled: list[bytes] = []
+        self.turns = np.zeros(1 << 16, "int64")
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype("uint64") * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype("int64")
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged id of each pair."""
-        pair = left << 20 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.ranks[at], _NEVER), self.merged[at]
-
-    def _encode_short(self, parts: list[str], seed: int) -> list[bytes]:
-        lengths = np.fromiter(map(len, parts), "int64", len(parts))
-        codes = np.frombuffer("".join(parts).encode("utf-32-le"), "uint32").astype("int64")
-        symbol = self.char_ids[np.searchsorted(self.chars, codes)]
-        part = np.repeat(np.arange(len(parts)), lengths)
-        start = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        keys = np.fromiter((zlib.crc32(p.encode(), seed) for p in parts), "uint64", len(parts))
-        rank, merged = self._candidates(symbol, np.append(symbol[1:], 0))
-        rank[np.append(part[1:] != part[:-1], True)] = _NEVER
-        done = []
-        while len(part):
-            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(part))))
-            over = best == _NEVER
-            if over.any():
-                done.append((part[over], start[over], symbol[over]))
-                part, start, symbol, rank, merged, best = (x[~over] for x in (part, start, symbol, rank, merged, best))
-                if not len(part):
-                    break
-            at = np.flatnonzero(rank == best)
-            at = at[np.append(True, part[at[1:]] != part[at[:-1]])]
-            if self.dropout:
-                u = lambda x: x.astype("uint64")
-                skipped = _skips(keys[part[at]], u(start[at]), u(rank[at]), self.dropout)
+        pair = (left << 22 | right).ravel()
+        slot = self._slots(pair)
+        at = self.table[slot]
+        wrong = np.flatnonzero((self.pairs[at] != pair) & (at < len(self.pairs) - 1))
+        while len(wrong):
+            slot[wrong] = (slot[wrong] + 1) & (1 << self.bits) - 1
+            at[wrong] = self.table[slot[wrong]]
+            wrong = wrong[(self.pairs[at[wrong]] != pair[wrong]) & (at[wrong] < len(self.pairs) - 1)]
+        return self.ranks[at].reshape(left.shape), self.merged[at].reshape(left.shape)
+
+    def _encode_short(self, texts: list[str], skips: list[int]) -> tuple[list[bytes], np.ndarray]:
+        """The ids of each part under its skips, and how many candidates came up."""
+        n = len(texts)
+        lengths = np.fromiter(map(len, texts), "int64", n)
+        codes = np.array(texts).view("uint32").reshape(n, -1).T
+        high = lengths.max() + 2  # a row of cells for each character and one at both ends
+        symbol = np.full((high, n), _NONE)
+        symbol[1 : len(codes) + 1] = self.chars[codes]
+        symbol[np.arange(high)[:, None] > lengths] = _NONE
+        rank, merged = np.full((high, n), _NEVER), np.zeros((high, n), "int64")
+        rank[:-1], merged[:-1] = self._candidates(symbol[:-1], symbol[1:])
+        row = np.repeat(np.arange(high), n)
+        table, symbol, merged = rank, symbol.ravel(), merged.ravel()
+        rank = table.ravel()
+        rank += np.where(rank < _NEVER, row, 0)  # of equal ranks the first comes up
+        after, before = np.arange(high * n) + n, np.arange(high * n) - n
+        skipping = np.frombuffer(b"".join([s.to_bytes(32, "little") for s in skips]), "uint64").reshape(n, 4).T
+        turns, live, turn = np.zeros(n, "int64"), np.arange(n), 0
+        while len(live):
+            best = table[:, live].min(axis=0)
+            going = best < _NEVER
+            turns[live[~going]] = turn
+            live = live[going]
+            at = (best[going] & 127) * n + live
+            skipped = (skipping[turn >> 6, live] >> np.uint64(turn & 63) & np.uint64(1)).astype(bool)
+            if skipped.any():
                 rank[at[skipped]] = _NEVER
                 at = at[~skipped]
-            symbol[at] = merged[at]
-            stay = np.ones(len(part), bool)
-            stay[at + 1] = False
-            at = at - np.arange(len(at))  # as one symbol goes for each merge before
-            part, start, symbol, rank, merged = (x[stay] for x in (part, start, symbol, rank, merged))
-            changed = np.concatenate([at, at[at > 0] - 1])
-            follower = np.minimum(changed + 1, len(part) - 1)
-            rank[changed], merged[changed] = self._candidates(symbol[changed], symbol[follower])
-            rank[changed[(follower == changed) | (part[follower] != part[changed])]] = _NEVER
-        part, start, symbol = map(np.concatenate, zip(*done))
-        order = np.argsort(part << 8 | start)
-        raw, ends = symbol[order].astype("int32").tobytes(), np.cumsum(np.bincount(part, minlength=len(parts))) * 4
-        return [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-
-    def __call__(self, texts: list[str], variant: int = 0) -> list[np.ndarray]:
-        """The ids of each text under the seed of ``variant``."""
-        known, seed, usual = self.known[variant], self.seeds[variant], self.vocabulary.ids
-        if len(known) > self.most:
-            known.clear()
-        cut = [_PART.findall(" " + t) if t else [] for t in texts]
-        short = []
-        for part in {p for parts in cut for p in parts if p not in known}:
-            if 0 < len(part) <= 64 and all(c in usual for c in part):
-                short.append(part)
-            else:
-                known[part] = array("i", encode_part(part, self.vocabulary, self.dropout, seed)).tobytes()
-        if short:
-            known.update(zip(short, self._encode_short(short, seed)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, parts)), "int32") for parts in cut]
+            gone = after[at]
+            follower = after[gone]
+            symbol[at], symbol[gone], rank[gone] = merged[at], _NONE, _NEVER
+            after[at], before[follower] = follower, at
+            changed = np.concatenate([at, before[at]])
+            score, merged[changed] = self._candidates(symbol[changed], symbol[np.concatenate([follower, at])])
+            rank[changed] = np.where(score < _NEVER, score + row[changed], _NEVER)
+            turn += 1
+        by_part = symbol.reshape(high, n).T
+        held = by_part != _NONE
+        flat, ends = by_part[held], np.cumsum(held.sum(axis=1))
+        raw, ends = flat.astype("int32").tobytes(), (ends * 4).tolist()
+        out = [raw[a:b] for a, b in zip([0, *ends], ends)]
+        for k in np.unique(np.repeat(np.arange(n), held.sum(axis=1))[flat >= _UNKNOWN]).tolist():
+            spelled: list[int] = []
+            for i in by_part[k][held[k]].tolist():
+                spelled += [i] if i < _UNKNOWN else [self.vocabulary.bytes[b] for b in chr(i - _UNKNOWN).encode()]
+            out[k] = array("i", spelled).tobytes()
+        return out, turns
+
+    def _add(self, parts: list[str], skips: list[int]) -> list[int]:
+        """New nodes for parts under skips."""
+        start, n = len(self.parts), len(parts)
+        while len(self.turns) < start + n:
+            self.turns = np.append(self.turns, np.zeros_like(self.turns))
+        order = np.fromiter(map(len, parts), "int64", n).argsort(kind="stable")
+        for low in range(0, n, 4096):  # parts of about one length
+            some = order[low : low + 4096].tolist()
+            own = [parts[k] for k in some], [skips[k] for k in some]
+            spelled, self.turns[start + low : start + low + len(some)] = self._encode_short(*own)
+            self.parts += own[0]
+            self.skips += own[1]
+            self.spelled += spelled
+        places = np.empty(n, "int64")
+        places[order] = np.arange(start, start + n)
+        return places.tolist()
+
+    def __call__(self, texts: list[str], text_keys: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text; its key and the place of a part in it decide what the part skips."""
+        if len(self.parts) > self.most:
+            self._forget()
+        cut = [_PART.findall(" " + t)[:-1] if t else [] for t in texts]
+        counts = np.fromiter(map(len, cut), "int64", len(cut))
+        ends = np.cumsum(counts)
+        parts = [p for own in cut for p in own]
+        places = np.arange(len(parts)) - np.repeat(ends - counts, counts)
+        keys = word_keys(np.repeat(text_keys, counts), places, self.seed)
+        long = {k: p for k, p in enumerate(parts) if len(p) > 64}
+        for k in long:
+            parts[k] = " "
+        if new := [p for p in set(parts) if p not in self.first]:
+            self.first.update(zip(new, self._add(new, [0] * len(new))))
+        node = np.fromiter(map(self.first.__getitem__, parts), "int64", len(parts))
+        if self.dropout:
+            at, skip, draw = np.arange(len(parts)), np.full(len(parts), -1), 0
+            while len(at):
+                skip = skip + 1 + _passed(keys[at], draw, self.dropout)
+                due = skip < self.turns[node[at]]
+                at, skip, draw = at[due], skip[due], draw + 1
+                step = (node[at] << 8 | skip).tolist()
+                if new := [s for s in set(step) if s not in self.next]:
+                    more = [self.skips[s >> 8] | 1 << (s & 255) for s in new]
+                    self.next.update(zip(new, self._add([self.parts[s >> 8] for s in new], more)))
+                node[at] = np.fromiter(map(self.next.__getitem__, step), "int64", len(step))
+        spelled = list(map(self.spelled.__getitem__, node.tolist()))
+        for k, p in long.items():
+            skips = skipped_turns(int(keys[k]), len(p), self.dropout)
+            spelled[k] = array("i", encode_part(p, self.vocabulary, skips)).tobytes()
+        return [np.frombuffer(b"".join(spelled[b - n : b]), "int32") for b, n in zip(ends.tolist(), counts.tolist())]
 
 
 def decoder(vocabulary: Vocabulary):
@@ -186,52 +284,47 @@ def decoder(vocabulary: Vocabulary):
     return lambda ids: b"".join(map(spelled.__getitem__, ids)).decode()[1:]
 
 
-def _chunks(texts: list[str | None], groups: list[int], most_chars: int = 300_000) -> Iterator[list[int]]:
-    """All rows, by group, in runs of about ``most_chars``."""
-    run, size = [], 0
-    for i in sorted(range(len(texts)), key=groups.__getitem__):
-        if run and (size > most_chars or groups[run[-1]] != groups[i]):
-            yield run
-            run, size = [], 0
-        run.append(i)
-        size += len(texts[i] or "")
-    if run:
-        yield run
+def _runs(texts: list[str | None], most_chars: int = 300_000) -> Iterator[slice]:
+    """All rows in runs of about ``most_chars``."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size > most_chars:
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
-def encode_texts(
-    docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1, variants: int = 2
-) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """Encode every row of ``docs`` (doc_id, text).
 
     Returns doc_id, ``ids``, n_pieces and ``lossless`` (the ids decode to the
-    text). Documents fall into ``variants`` groups by a hash of their id, and
-    the same word is segmented by each group in its own way. A NULL text has
-    NULL ids, an empty one no ids; repeated rows are encoded alike; an empty
-    table gives no rows. The vocabulary is read once and sent to the tasks.
+    text). Each word of each document is segmented on its own, by ``seed``, the
+    doc_id and the word's place. A NULL text has NULL ids, an empty one no ids;
+    repeated rows are encoded alike; an empty table gives no rows. The
+    vocabulary is read once and sent to the tasks.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(Vocabulary.load(model)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Vocabulary(*vocabulary.value)
-        to_ids = BatchEncoder(own, dropout, [seed * variants + v for v in range(variants)])
-        to_text = decoder(own)
+        to_ids, to_text = BatchEncoder(own, dropout, seed), decoder(own)
         for batch in batches:
-            texts, groups = batch["text"].to_pylist(), batch["variant"].to_pylist()
-            for rows in _chunks(texts, groups):  # results leave in small batches
-                some = [texts[i] for i in rows]
-                ids = to_ids([t or "" for t in some], groups[rows[0]])
+            texts, keys = batch["text"].to_pylist(), batch["text_key"].to_numpy()
+            for rows in _runs(texts):  # results leave in small batches
+                some = texts[rows]
+                ids = to_ids([t or "" for t in some], keys[rows])
                 missing = np.array([t is None for t in some])
                 ends = np.cumsum([0, *map(len, ids)])
                 lists = pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32(), mask=np.append(missing, False)), np.concatenate(ids)
                 )
                 same = pa.array([None if t is None else to_text(i.tolist()) == t for t, i in zip(some, ids)], pa.bool_())
-                yield pa.record_batch([batch["doc_id"].take(pa.array(rows)), lists, same], ["doc_id", "ids", "lossless"])
+                yield pa.record_batch([batch["doc_id"][rows], lists, same], ["doc_id", "ids", "lossless"])
 
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int").alias("variant")
     schema = T.StructType([docs.schema["doc_id"]]).add("ids", T.ArrayType(T.IntegerType())).add("lossless", T.BooleanType())
-    coded = docs.select("doc_id", "text", group).mapInArrow(encode, schema)
+    coded = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("text_key")).mapInArrow(encode, schema)
     return coded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_pieces"), "lossless")
 
 
