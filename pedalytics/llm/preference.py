@@ -3,8 +3,8 @@
 In every pair a good document is preferred to a bad one. The model gives each
 document a strength ``w . x`` and is fitted by the logistic loss on the
 difference of the two feature vectors. The preferred side is known, so no
-intercept exists; a quantile of the training documents' strengths, taken at the
-share of bad ones among them, divides good from bad.
+intercept exists; a quantile of the strengths of all training documents, taken
+at the share of bad ones among them, divides good from bad.
 """
 
 from __future__ import annotations
@@ -54,9 +54,30 @@ class Ranking(NamedTuple):
 
     def score(self, features: Column) -> Column:
         """0 to 1; a half lies at the cutoff."""
-        products = F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda x, w: x * w)
-        strength = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(self.cutoff - strength))
+        return 1 / (1 + F.exp(self.cutoff - strength(features, self.weights)))
+
+
+def strength(features: Column, weights: list[float]) -> Column:
+    products = F.zip_with(features, F.array(*map(F.lit, weights)), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
+def value_at(values: DataFrame, place: int, bins: int = 1000) -> float:
+    """The ``value`` with ``place`` others before it in order.
+
+    Each pass counts the values in equal steps of the range and goes on within
+    the step that holds the place, so no task or driver holds more than the steps.
+    """
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        step = F.least(F.floor((F.col("value") - low) / (high - low) * bins), F.lit(bins - 1))
+        inside = values.where(F.col("value").between(low, high)).groupBy(step.alias("step"))
+        for r in inside.agg(F.count("value").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).orderBy("step").collect():
+            if place < r.n:
+                low, high = r.low, r.high
+                break
+            place -= r.n
+    return low
 
 
 def fit_ranking(
@@ -64,8 +85,9 @@ def fit_ranking(
 ) -> Ranking:
     """Fit on ``labelled`` (doc_id, quality, features).
 
-    At most ``max_rows`` labelled rows of each kind are used, chosen by a hash
-    of their ids; that bounds what the model fit holds in memory. If one kind is
+    The weights come from at most ``max_rows`` labelled rows of each kind, chosen
+    by a hash of their ids; that bounds what the model fit holds in memory. The
+    cutoff comes from all labelled rows: as many lie below it as are bad. If one kind is
     missing there is nothing to compare and every score is a half.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
@@ -89,8 +111,10 @@ def fit_ranking(
         w -= move
         if np.abs(move).max() < 1e-6:
             break
-    strengths = np.concatenate([good @ w, bad @ w])
-    return Ranking((w / scale).tolist(), float(np.quantile(strengths, len(bad) / len(strengths))))
+    weights = (w / scale).tolist()
+    judged = labelled.where("quality IN (0, 1)").select("quality", strength(F.col("features"), weights).alias("value"))
+    judged = stored(judged, "quality-strengths")
+    return Ranking(weights, value_at(judged, judged.where("quality = 0").count()))
 
 
 def held_out() -> Column:
