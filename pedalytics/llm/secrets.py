@@ -1,9 +1,9 @@
 """Secret scanning with fixed patterns and character Markov models.
 
-Patterns find secrets by their form. Other long tokens are compared under two
-models of character pairs, one of random strings and one of ordinary
-identifiers: a token is a secret if the random model explains it better by a
-margin. Both models are trained on labelled tokens; in a corpus the patterns
+Patterns find secrets by their form. Other long tokens, and what a match leaves
+of a token, are compared under two models of character pairs, one of random
+strings and one of ordinary identifiers: a token is a secret if the random model
+explains it better by a margin. Both models are trained on labelled tokens; in a corpus the patterns
 label them, over all documents.
 """
 
@@ -25,8 +25,9 @@ PATTERNS = {
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
-#: Tokens that the models judge: long, in the alphabet of keys, with a digit and a letter.
-TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+#: Tokens that the models judge: long, in the alphabet of keys.
+LONG = 16
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{LONG},}}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -83,16 +84,32 @@ def train_markov(samples: DataFrame, smoothing: float = 0.5, backing: float = 5.
 
 
 def looks_random(token: str, ratio: dict[str, float], margin: float) -> bool:
-    """Whether the random model explains the token better by ``margin`` per pair of characters."""
-    mixed = any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-    return mixed and sum(ratio.get(a + b, 0.0) for a, b in zip(token, token[1:])) > margin * (len(token) - 1)
+    """Whether the random model explains the token better by ``margin`` per pair of characters.
+
+    A short token needs as much evidence in all as the shortest long one.
+    """
+    return sum(ratio.get(a + b, 0.0) for a, b in zip(token, token[1:])) > margin * (max(len(token), LONG) - 1)
+
+
+def outside(token: dict, base: list[dict]) -> Iterator[tuple[int, int]]:
+    """The parts of a token that no pattern match covers; ``base`` is ordered by start."""
+    at = token["start"]
+    for span in base if token["secret"] else ():
+        if span["start"] >= token["end"]:
+            break
+        if span["start"] > at:
+            yield at, span["start"]
+        at = max(at, span["end"])
+    if at < token["end"]:
+        yield at, token["end"]
 
 
-def added_spans(tokens: list[dict], ratio: dict[str, float], margin: float) -> list[dict]:
-    """The tokens outside all pattern matches that look random."""
+def added_spans(base: list[dict], tokens: list[dict], ratio: dict[str, float], margin: float) -> list[dict]:
+    """The tokens, or parts of them, that lie outside all pattern matches and look random."""
     return [
-        {"kind": "random", "start": t["start"], "end": t["end"]}
-        for t in tokens if not t["secret"] and looks_random(t["token"], ratio, margin)
+        {"kind": "random", "start": start, "end": end}
+        for t in tokens for start, end in outside(t, base)
+        if looks_random(t["token"][start - t["start"] : end - t["start"]], ratio, margin)
     ]
 
 
@@ -117,20 +134,20 @@ def scan_secrets(docs: DataFrame, margin: float = 0.5) -> DataFrame:
     """Find the secrets in every row of ``docs`` (doc_id, text).
 
     Returns doc_id, ``base`` (pattern matches) and ``spans`` (those and the
-    tokens that the models add), both ordered by start, then kind; positions
+    tokens or parts of tokens that the models add), both ordered by start, then kind; positions
     count code points, the end is exclusive. NULL and empty texts have no
     spans; repeated rows give equal rows; an empty table gives none.
     """
     found, ratio = _candidates(docs)
 
     @F.pandas_udf(f"array<{SPAN}>")
-    def judge(tokens: pd.Series) -> pd.Series:
-        return pd.Series([added_spans(t, ratio, margin) for t in tokens], dtype=object)
+    def judge(base: pd.Series, tokens: pd.Series) -> pd.Series:
+        return pd.Series([added_spans(b, t, ratio, margin) for b, t in zip(base, tokens)], dtype=object)
 
     by_start = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(
         _rank(a["kind"]) - _rank(b["kind"])
     )
-    return found.select("doc_id", "base", F.array_sort(F.concat("base", judge("tokens")), by_start).alias("spans"))
+    return found.select("doc_id", "base", F.array_sort(F.concat("base", judge("base", "tokens")), by_start).alias("spans"))
 
 
 def redact(docs: DataFrame, margin: float = 0.5, mask: str = "[secret]") -> DataFrame:
@@ -147,7 +164,7 @@ def redact(docs: DataFrame, margin: float = 0.5, mask: str = "[secret]") -> Data
         def clean(text: str | None) -> str | None:
             base, tokens = search(text)
             out, at = [], 0
-            for span in sorted(base + added_spans(tokens, ratio, margin), key=lambda s: s["start"]):
+            for span in sorted(base + added_spans(base, tokens, ratio, margin), key=lambda s: s["start"]):
                 if span["start"] >= at:
                     out += [text[at : span["start"]], mask]
                 at = max(at, span["end"])
