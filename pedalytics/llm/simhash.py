@@ -71,6 +71,11 @@ class VantageSearch:
                 return
         self._compare(a, b)
 
+    def across(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Groups by the steps from ``a`` to ``b`` alone."""
+        self._across(a, b)
+        return self.group
+
     def search(self, own: np.ndarray | None = None) -> np.ndarray:
         own = np.arange(len(self.points)) if own is None else own
         if len(own) > self.leaf:
@@ -99,22 +104,45 @@ def shards(fingerprints: Column, radius: int, levels: int) -> Column:
     return F.array(*out)
 
 
-def near_links(prints: DataFrame, radius: int, shard_rows: int = 2000) -> DataFrame:
+def block_pairs(dealt: DataFrame, most: int) -> DataFrame:
+    """Cut the shards of ``dealt`` (fp, tree, shard) into blocks of about ``most`` rows.
+
+    Each row comes once for every pair (first, second) of blocks that its own
+    ``block`` is part of; a shard of up to ``most`` rows is one block.
+    """
+    parts = F.ceil(F.col("count") / most).cast("int").alias("parts")
+    large = dealt.groupBy("tree", "shard").count().where(F.col("count") > most).select("tree", "shard", parts)
+    cut = dealt.join(stored(large, "simhash-large-shards"), ["tree", "shard"], "left").fillna(1, "parts")
+    cut = cut.withColumn("block", F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    ends = F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    return cut.select("fp", "tree", "shard", "block", *ends)
+
+
+def near_links(prints: DataFrame, radius: int, shard_rows: int = 2000, most: int = 20_000) -> DataFrame:
     """Links (a, b) that join all distinct ``fp`` of ``prints`` within ``radius`` bits of each other.
 
     A group of ``n`` points in a shard gives ``n - 1`` links, not all its pairs.
-    The trees get deeper as the table grows, so that shards keep their size.
+    The trees get deeper as the table grows, so that shards keep their size. Close
+    fingerprints can still fill one; beyond ``most`` rows it is cut into blocks,
+    and each pair of blocks is compared in a task of its own.
     """
     levels = max(0, min(8, math.ceil(math.log(max(prints.count(), 1) / shard_rows, 6))))
 
-    def link(shard: pa.Table) -> pa.Table:
-        points = np.sort(shard["fp"].to_numpy())
-        group = VantageSearch(points.view("u8"), radius).search()
+    def link(pair: pa.Table) -> pa.Table:
+        points = np.ascontiguousarray(pair["fp"].to_numpy())
+        search = VantageSearch(points.view("u8"), radius)
+        if (first := pair["first"][0].as_py()) == pair["second"][0].as_py():
+            group = search.search()
+        else:
+            own = pair["block"].to_numpy() == first
+            group = search.across(np.flatnonzero(own), np.flatnonzero(~own))
         joined = group != np.arange(len(points))
         return pa.table({"a": points[joined], "b": points[group[joined]]})
 
     dealt = prints.select("fp", F.explode(shards(F.col("fp"), radius, levels)).alias("at"))
-    return dealt.select("fp", "at.*").groupBy("tree", "shard").applyInArrow(link, "a long, b long")
+    pairs = block_pairs(dealt.select("fp", "at.*"), most)
+    return pairs.groupBy("tree", "shard", "first", "second").applyInArrow(link, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:

@@ -85,6 +85,15 @@ def test_links_within_three_bits_are_complete(spark, shard_rows):
     assert len({root.get(p, p) for p in points}) > 500
 
 
+def test_a_shard_of_many_close_fingerprints_is_compared_in_blocks(spark):
+    prints = spark.createDataFrame([((5 << 40) + i,) for i in range(1024)], "fp long")
+    one = prints.selectExpr("fp", "0 AS tree", "0L AS shard")
+    sizes = [r["count"] for r in simhash.block_pairs(one, 100).groupBy("tree", "shard", "first", "second").count().collect()]
+    assert len(sizes) == 66 and max(sizes) < 300
+    roots = components(simhash.near_links(prints, 1, most=100)).collect()
+    assert len(roots) == 1024 - 1 + any(r.node == 5 << 40 for r in roots) and {r.root for r in roots} == {5 << 40}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001), (5000, 5000)], "a long, b long")
     found = {r.node: r.root for r in components(links).collect()}
