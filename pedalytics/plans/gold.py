@@ -8,7 +8,8 @@ Dimensions keep the source keys; only the fact gets a generated number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pedalytics.functions import base_product, parse_mdy
 from pedalytics.operators.numbering import number_rows
 from pedalytics.plans.silver import type_customers, type_returns, type_sales
 from pedalytics.session import new_run_folder
-from pedalytics.sources.sinks import path_exists
+from pedalytics.sources.sinks import needs_writing, path_exists, write_once
 from pedalytics.sources.tables import RawTables
 
 FACT_COLUMNS = [
@@ -221,83 +222,54 @@ def net_sales_by_product_match(spark: SparkSession, root: str) -> DataFrame:
     return net_sales_by_product_pairs(*_fact_inputs(spark, root))
 
 
-def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five star tables as lazy DataFrames, keyed by published name."""
-    t = RawTables(spark, root)
-    return {
-        "fact_sales": sales_fact(type_sales(t.order_lines), type_returns(t.product_returns)),
-        "dim_products": products_dim(t.products, t.product_subcategories, t.product_categories),
-        "dim_customers": customers_dim(type_customers(t.customers)),
-        "dim_territories": territories_dim(t.territories),
-        "dim_calendar": calendar_dim(t.calendar_days),
-    }
-
-
 class TableExistsError(RuntimeError):
     pass
 
 
+def check_free(spark: SparkSession, names: list[str], gold_root: str, namespace: str, overwrite: bool) -> None:
+    """Fail if a table can't be published: a managed one of that name never, any other unless ``overwrite`` is set."""
+    for name in names:
+        full = f"{namespace}.{name}"
+        registered = spark.catalog.tableExists(full)
+        if registered and spark.catalog.getTable(full).tableType == "MANAGED":
+            raise TableExistsError(f"{full} is a managed table; dropping it would delete its data")
+        if not overwrite and (registered or path_exists(spark, f"{gold_root}/{name}")):
+            raise TableExistsError(f"{full} already exists; pass overwrite to replace it")
+
+
 def publish_star(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    tables: dict[str, Callable[[], DataFrame]],
     gold_root: str,
     namespace: str = "gold",
-    overwrite: bool = False,
-    keep_existing: bool = False,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Materialise star tables as Snappy Parquet and register them.
-
-    Creates the namespace if missing, writes each table below ``gold_root``,
-    registers a catalog table over each path and replaces a view
-    ``<namespace>.vw_<table>`` reading it. An existing table (its folder or
-    its catalog entry) makes this fail unless ``overwrite`` is set (the data
-    is rewritten) or ``keep_existing`` is set (existing data stays and is
-    registered again). Catalog entries are external: dropping one never
-    deletes data; a managed table of the same name is an error. Returns row counts read from the catalog.
+    """Materialise star tables as Snappy Parquet below ``gold_root`` and register them in ``namespace``.
+
+    ``tables`` maps each name to what builds it, which is only called if the table needs writing.
+
+    ``mode`` is one of those of ``sinks.needs_writing``; ``errorifexists`` also
+    fails on a registered table. The catalog turns to a table only once its data
+    is complete, so an overwrite that fails leaves the old table readable.
+    Catalog entries are external: dropping one never deletes data. Returns row
+    counts read from the catalog.
     """
     gold_root = gold_root.rstrip("/")
+    check_free(spark, list(tables), gold_root, namespace, overwrite=mode != "errorifexists")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{gold_root}/_namespace'")
-    for name, df in tables.items():
-        full = f"{namespace}.{name}"
-        path = f"{gold_root}/{name}"
-        exists = path_exists(spark, path)
-        registered = spark.catalog.tableExists(full)
-        if registered and spark.catalog.getTable(full).tableType == "MANAGED":
-            raise TableExistsError(f"{full} is a managed table; dropping it would delete its data")
-        if (exists or registered) and not (overwrite or keep_existing):
-            raise TableExistsError(f"{full} already exists; pass overwrite=True to replace it")
-        if not exists or overwrite:
-            df.write.mode("overwrite" if exists else "errorifexists").option("compression", "snappy").parquet(path)
-        if registered:
-            spark.sql(f"DROP VIEW IF EXISTS {namespace}.vw_{name}")
-            spark.sql(f"DROP TABLE {full}")
+    for name, build in tables.items():
+        full, path = f"{namespace}.{name}", f"{gold_root}/{name}"
+        if needs_writing(spark, path, mode):
+            write_once(build(), path, mode)
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.vw_{name} AS SELECT * FROM {full}")
     counts = [
         spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
         for name in tables
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-def publish_gold_star(
-    spark: SparkSession, root: str, gold_root: str | None = None, overwrite: bool = False
-) -> DataFrame:
-    """Build and publish the star.
-
-    Without ``gold_root`` the tables go to a fresh folder and the catalog
-    entries of an earlier publication are re-pointed to it; data written
-    before is never touched. With an existing ``gold_root`` the call fails
-    unless ``overwrite`` is set.
-    """
-    if gold_root is None:
-        return publish_star(spark, star_tables(spark, root), new_run_folder(spark, "gold"), keep_existing=True)
-    return publish_star(spark, star_tables(spark, root), gold_root, overwrite=overwrite)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def write_fact_by_year(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -1,12 +1,27 @@
-"""Parquet sinks: write-once Silver tables, sized output files and catalog tables."""
+"""Writes that count only once they are complete, sized output files and merged files.
+
+Spark marks a finished write with a file named ``_SUCCESS``. A folder without
+it comes from a write that broke off, so some of its files may be missing, or it
+was left by a tool that sets no marker. Nothing here deletes data: a folder that
+gives way to a new one is moved to ``_replaced`` beside it, which reads skip.
+Moving a folder is a rename on HDFS and a copy within the store on object stores.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MARKER = "_SUCCESS"
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A folder exists, but nothing shows that the write behind it finished."""
+
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -20,12 +35,86 @@ class WriteReport:
         return not self.written
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its (Hadoop-compatible) file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/{MARKER}")
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    fs, marker = hadoop_path(spark, f"{path}/{MARKER}")
+    fs.create(marker, True).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give the folder ``source`` the name ``target``, which must be free."""
+    fs, old = hadoop_path(spark, source)
+    new = hadoop_path(spark, target)[1]
+    if fs.exists(new):
+        raise FileExistsError(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def beside(path: str, purpose: str) -> str:
+    """A new, hidden place beside ``path`` that keeps its name."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{purpose}/{uuid.uuid4().hex}/{name}"
+
+
+def needs_writing(spark: SparkSession, path: str, mode: str) -> bool:
+    """Whether a write in ``mode`` has anything to do at ``path``.
+
+    ``errorifexists`` fails on any existing folder. ``ignore`` keeps a finished
+    one and fails on an unfinished one, which may be another tool's. ``resume``,
+    for folders that only this library writes, keeps a finished one and writes
+    an unfinished one again. ``overwrite`` always writes.
+    """
+    if mode not in ("errorifexists", "ignore", "resume", "overwrite"):
+        raise ValueError(f"unknown mode {mode}")
+    if mode == "overwrite" or not path_exists(spark, path):
+        return True
+    if mode == "errorifexists":
+        raise FileExistsError(f"{path} exists")
+    if is_finished(spark, path):
+        return False
+    if mode == "ignore":
+        raise UnfinishedWriteError(f"{path} has no {MARKER}; write it again or mark it as finished")
+    return True
+
+
+def install(spark: SparkSession, written: str, path: str) -> None:
+    """Put the finished folder ``written`` in the place of whatever is at ``path``."""
+    if path_exists(spark, path):
+        move(spark, path, beside(path, "replaced"))
+    move(spark, written, path)
+
+
+def write_folder(spark: SparkSession, path: str, mode: str, save: Callable[[str], None]) -> bool:
+    """Let ``save`` write the folder ``path`` if ``needs_writing``; returns whether it did.
+
+    Where something is there already, the new folder is written beside it and
+    takes its place when complete, so a write that fails leaves the old one readable.
+    """
+    if not needs_writing(spark, path, mode):
+        return False
+    if not path_exists(spark, path):
+        save(path)
+    else:
+        fresh = beside(path, "new")
+        save(fresh)
+        install(spark, fresh, path)
+    return True
 
 
 def write_once(
@@ -37,26 +126,24 @@ def write_once(
     compression: str = "snappy",
     fmt: str = "parquet",
 ) -> WriteReport:
-    """Write ``df`` as Parquet unless the target already exists.
-
-    ``mode="ignore"`` keeps an existing table untouched (even an empty
-    folder) and reports the skip; pass ``"overwrite"`` to refresh. Output
-    files are sized by Spark's own file-size settings plus an optional row cap
-    per file, never by squeezing the table through one task. ``fmt`` names
-    the data source (Parquet by default; a table format such as Delta works
-    when its library is on the classpath).
+    """Write ``df`` as Parquet unless a finished table is there already.
+
+    ``mode`` is one of those of ``needs_writing``; pass ``"overwrite"`` to
+    refresh. Output files are sized by Spark's own file-size settings plus an
+    optional row cap per file, never by squeezing the table through one task.
+    ``fmt`` names the data source (Parquet by default; a table format such as
+    Delta works when its library is on the classpath).
     """
-    spark = df.sparkSession
-    existed = path_exists(spark, path)
-    if existed and mode == "ignore":
-        return WriteReport(path, written=False)
-    writer = df.write.format(fmt).mode(mode).option("compression", compression)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return WriteReport(path, written=True)
+
+    def save(target: str) -> None:
+        writer = df.write.format(fmt).option("compression", compression)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(target)
+
+    return WriteReport(path, written=write_folder(df.sparkSession, path, mode, save))
 
 
 def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:

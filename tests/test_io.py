@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pedalytics import schemas
 from pedalytics.plans import gold, layers, manifest, quality, silver
+from pedalytics.plans.views import VIEWS
 from pedalytics.session import new_run_folder
 from pedalytics.sources import landing
-from pedalytics.sources.sinks import write_once
+from pedalytics.sources.sinks import UnfinishedWriteError, write_once
 from pedalytics.sources.tables import RawTables
 
 
@@ -73,30 +75,57 @@ def test_manifest_json_is_strict(spark, tmp_path):
         landing.read_manifest_json(spark, str(bad)).collect()
 
 
-def test_write_once_skips_existing_targets(spark):
+def test_write_once_skips_finished_tables_only(spark):
     base = new_run_folder(spark, "write_once_test")
     df = spark.range(5)
     assert write_once(df, f"{base}/t").written
     again = write_once(spark.range(50), f"{base}/t")
     assert again.skipped and spark.read.parquet(f"{base}/t").count() == 5
     os.makedirs(_local(f"{base}/empty"))
-    assert write_once(df, f"{base}/empty").skipped
+    with pytest.raises(UnfinishedWriteError):  # it may be another tool's
+        write_once(df, f"{base}/empty")
+    assert write_once(df, f"{base}/empty", mode="resume").written and spark.read.parquet(f"{base}/empty").count() == 5
+
+
+def test_a_failed_overwrite_leaves_the_old_table(spark):
+    path = f"{new_run_folder(spark, 'overwrite_test')}/t"
+    write_once(spark.range(5), path)
+    with pytest.raises(Exception):
+        write_once(spark.range(9).select(F.raise_error(F.lit("made up")).alias("id")), path, mode="overwrite")
+    assert spark.read.parquet(path).count() == 5
+    write_once(spark.read.parquet(path).union(spark.range(2)), path, mode="overwrite")  # reads what it replaces
+    assert spark.read.parquet(path).count() == 7
 
 
 def test_publish_fails_on_existing_tables_unless_overwrite(spark, tiny):
     root = new_run_folder(spark, "gold_test")
-    tables = {"dim_territories": gold.gold_territories_dim(spark, tiny)}
-    counts = gold.publish_star(spark, tables, root, namespace="gold_publish_test", overwrite=False)
+    tables = {"dim_territories": lambda: gold.gold_territories_dim(spark, tiny)}
+    counts = gold.publish_star(spark, tables, root, "gold_publish_test")
     assert counts.collect()[0].rows == 10
     with pytest.raises(gold.TableExistsError):
-        gold.publish_star(spark, tables, root, namespace="gold_publish_test", overwrite=False)
-    gold.publish_star(spark, tables, root, namespace="gold_publish_test", overwrite=True)
-    assert spark.table("gold_publish_test.vw_dim_territories").count() == 10
+        gold.publish_star(spark, tables, new_run_folder(spark, "gold_test"), "gold_publish_test")
+    broken = {"dim_territories": lambda: spark.range(3).select(F.raise_error(F.lit("made up")).alias("id"))}
+    with pytest.raises(Exception, match="made up"):
+        gold.publish_star(spark, broken, root, "gold_publish_test", mode="overwrite")
+    assert spark.table("gold_publish_test.dim_territories").count() == 10
+    gold.publish_star(spark, {"dim_territories": lambda: spark.range(3)}, root, "gold_publish_test", mode="overwrite")
+    assert spark.table("gold_publish_test.dim_territories").count() == 3
     moved = new_run_folder(spark, "gold_test")
-    gold.publish_star(spark, tables, moved, namespace="gold_publish_test", keep_existing=True)
+    gold.publish_star(spark, tables, moved, "gold_publish_test", mode="resume")
     assert os.path.isdir(_local(f"{root}/dim_territories")) and os.path.isdir(_local(f"{moved}/dim_territories"))
 
 
+def test_publishing_the_star_twice_needs_overwrite(spark, tiny):
+    publish = lambda **options: {r.table_name: r.rows for r in layers.publish_gold_star(spark, tiny, namespace="star_twice", **options).collect()}
+    first = publish()
+    with pytest.raises(gold.TableExistsError):
+        publish()
+    assert publish(overwrite=True) == first
+    for table, view in zip(layers.STAR, VIEWS):  # the views hold the definitions, so they show what the tables hold
+        held, defined = (spark.table(f"star_twice.{name}").drop("SalesFactID") for name in (table, view))
+        assert held.exceptAll(defined).isEmpty() and defined.exceptAll(held).isEmpty(), view
+
+
 def test_fact_partitioned_by_year_prunes_partitions(spark, sf001):
     path = f"{new_run_folder(spark, 'fact_year_test')}/fact"
     fact = gold.gold_sales_fact(spark, sf001)
@@ -142,6 +171,60 @@ def test_refresh_rerun_leaves_tables_unchanged(spark, tiny):
     assert {f: os.path.getmtime(os.path.join(silver, f)) for f in os.listdir(silver)} == stamps
 
 
+def _break_off(folder: str) -> None:
+    """Leave ``folder`` as a write that died while its files were published: no marker, one file short."""
+    os.remove(f"{folder}/_SUCCESS")
+    os.remove(min(glob.glob(f"{folder}/part-*")))
+
+
+def _content(spark, base: str) -> dict[str, int]:
+    """A hash of the rows of every Silver and Gold table, the fact's numbers left out."""
+    found = {}
+    for path in glob.glob(f"{_local(base)}/silver/[!_]*") + glob.glob(f"{_local(base)}/gold/[!_]*"):
+        rows = spark.read.parquet(path).drop("SalesFactID")
+        found["/".join(path.split("/")[-2:])] = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()[0]
+    return found
+
+
+def test_refresh_finishes_what_broke_off(spark, tiny):
+    base = new_run_folder(spark, "refresh_test")
+    run = lambda: sorted(tuple(r) for r in layers.refresh_all_layers(spark, tiny, base, "gold_resumed").collect())
+    first, content = run(), _content(spark, base)
+    written = [f for layer in ("bronze", "silver", "gold") for f in glob.glob(f"{_local(base)}/{layer}/[!_]*")]
+    whole = f"{_local(base)}/silver/territories"
+    for folder in written:
+        if folder != whole:
+            _break_off(folder)
+    stamp = os.stat(f"{whole}/_SUCCESS").st_mtime_ns
+    assert run() == first and _content(spark, base) == content and len(content) == 13
+    assert os.stat(f"{whole}/_SUCCESS").st_mtime_ns == stamp
+    landed = landing.read_landed(spark, f"{base}/bronze/Sales 2021", schemas.RAW_ORDER_LINES)
+    source = layers.source_of(RawTables(spark, tiny), "Sales 2021")
+    assert landed.exceptAll(source).isEmpty() and source.exceptAll(landed).isEmpty()
+    stamps = {f: os.stat(f"{f}/_SUCCESS").st_mtime_ns for f in written}
+    assert run() == first and {f: os.stat(f"{f}/_SUCCESS").st_mtime_ns for f in written} == stamps
+
+
+def test_landing_again_replaces_every_folder(spark, tiny):
+    base = new_run_folder(spark, "landing_test")
+    run = lambda: sorted(tuple(r) for r in layers.land_raw_sources(spark, tiny, base).collect())
+    first = run()
+    assert run() == first and all(landed == back for _, landed, back in first)
+    assert landing.SALES_PREFIX + "2021" in os.listdir(_local(base))
+
+
+def test_yearly_folders_land_in_one_pass(spark, tiny, tmp_path):
+    lines, ran = RawTables(spark, tiny).order_lines, spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda text: ran.add(1) or text)  # counts how often each line is read
+    years = landing.sales_folders(lines)
+    counted = lines.withColumn("StockDate", seen("StockDate"))
+    landing.land_by_folder(counted, [*years, "Sales 1999"], str(tmp_path))
+    assert ran.value == lines.count()
+    back = landing.read_landed(spark, [f"{tmp_path}/{y}" for y in years], schemas.RAW_ORDER_LINES)
+    assert back.exceptAll(lines).isEmpty() and lines.exceptAll(back).isEmpty()
+    assert landing.read_landed(spark, f"{tmp_path}/Sales 1999", schemas.RAW_ORDER_LINES).isEmpty()
+
+
 def test_refresh_from_a_damaged_manifest_lands_nothing(spark, tiny, tmp_path):
     bad = tmp_path / "manifest.json"
     bad.write_text('[{"p_rel_url": "x/products.csv", "p_sink_folder": "Products", "p_file_name": "p.txt"},]')
@@ -159,7 +242,7 @@ def test_silver_reads_landed_text_not_sources(spark, tiny):
     base = new_run_folder(spark, "bronze_test")
     t = RawTables(spark, tiny)
     layers.land_folders(t, layers.all_folders(t), base)
-    raw = layers.read_bronze(spark, base, [f for f in layers.all_folders(t) if f.startswith("Sales ")])
+    raw = layers.read_bronze(spark, base, layers.all_folders(t))
     plan = raw["order_lines"]._jdf.queryExecution().executedPlan().toString()
     assert "FileScan csv" in plan
     assert raw["order_lines"].count() == t.order_lines.count()
@@ -178,7 +261,7 @@ def test_a_landing_that_failed_is_landed_again(spark, tmp_path):
     folder = tmp_path / "Products"
     (folder / "_temporary").mkdir(parents=True)
     rows = spark.createDataFrame([(1,)], "k int")
-    assert landing.land(rows, str(folder), mode="ignore") and not landing.land(rows, str(folder), mode="ignore")
+    assert landing.land(rows, str(folder), mode="resume") and not landing.land(rows, str(folder), mode="resume")
     assert landing.read_landed(spark, str(folder), "k int").count() == 1
 
 
@@ -186,7 +269,7 @@ def test_publishing_never_drops_a_managed_table(spark):
     spark.sql("CREATE NAMESPACE IF NOT EXISTS owned")
     spark.range(3).write.mode("overwrite").saveAsTable("owned.dim_x")
     with pytest.raises(gold.TableExistsError):
-        gold.publish_star(spark, {"dim_x": spark.range(1)}, new_run_folder(spark, "gold"), "owned", overwrite=True)
+        gold.publish_star(spark, {"dim_x": lambda: spark.range(1)}, new_run_folder(spark, "gold"), "owned", mode="overwrite")
     assert spark.table("owned.dim_x").count() == 3
 
 
