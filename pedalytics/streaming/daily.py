@@ -4,9 +4,8 @@
 date for every valid date; its state (one row per day, bounded by the
 calendar) lives in the checkpoint, so a restart continues where it left off
 and a line landing 400 days late still updates its day. Each micro-batch
-appends the days it changed, tagged with the batch id; ``daily_revenue``
-reads the latest row of every day. Nothing is ever rewritten, and a batch
-replayed after a failure appends identical rows, which reading ignores.
+adds the days it changed, tagged with the batch id; ``daily_revenue``
+reads the latest row of every day.
 
 ``start_watermarked_daily_lines`` counts lines per order date if they landed
 on that day or within ``MAX_LATENESS`` days after it. Later lines, and lines
@@ -25,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalytics.functions import exact_sum, line_revenue
 from pedalytics.plans.analytics import with_price
 from pedalytics.plans.silver import type_sales
+from pedalytics.streaming.batches import BatchTable
 from pedalytics.streaming.ingest import landed_sales_stream
 
 MAX_LATENESS = 3
@@ -51,8 +51,10 @@ def start_daily_revenue(
     stream = type_sales(landed_sales_stream(spark, landing_dir, max_files_per_trigger))
     agg = daily_revenue_of(stream, products)
 
+    table = BatchTable(spark, table_dir, latest_days)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
+        table.add(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     writer = (
         agg.writeStream.outputMode("update")
@@ -63,11 +65,15 @@ def start_daily_revenue(
     return writer.start()
 
 
+def latest_days(parts: DataFrame) -> DataFrame:
+    """Each day's row from its latest batch."""
+    row = ["lines", "units", "revenue", "_batch"]
+    return parts.groupBy("OrderDate").agg(F.max_by(F.struct(*row), "_batch").alias("_r")).select("OrderDate", *[f"_r.{c}" for c in row])
+
+
 def daily_revenue(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current aggregate per day: each day's row from its latest batch."""
-    rows = spark.read.parquet(table_dir)
-    latest = rows.groupBy("OrderDate").agg(F.max_by(F.struct("lines", "units", "revenue"), "_batch").alias("_r"))
-    return latest.select("OrderDate", "_r.lines", "_r.units", "_r.revenue")
+    """The current aggregate per day."""
+    return BatchTable(spark, table_dir, latest_days).read().drop("_batch")
 
 
 def on_time(typed: DataFrame, max_lateness: int = MAX_LATENESS) -> DataFrame:

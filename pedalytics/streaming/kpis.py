@@ -1,10 +1,9 @@
 """Monthly dashboard figures kept current from the sales and returns streams.
 
-Each micro-batch appends its sums per month and customer, tagged with the batch
-id. The figures are put together when they are read, so no state grows in the
-stream and a line may come as late as it likes: it adds to its own month, and
-the month before sees whether its buyers came back. A batch replayed after a
-failure appends equal rows, which reading counts once.
+Each micro-batch adds its sums per month and customer. The figures are put
+together when they are read, so no state grows in the stream and a line may come
+as late as it likes: it adds to its own month, and the month before sees whether
+its buyers came back.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pedalytics.functions import exact_sum, line_revenue
 from pedalytics.plans.analytics import with_price
 from pedalytics.plans.gold import sales_ledger
 from pedalytics.plans.silver import type_returns, type_sales
+from pedalytics.streaming.batches import BatchTable
 from pedalytics.streaming.ingest import landed_sales_stream, landed_stream
 
 
@@ -32,6 +32,10 @@ def customer_months(ledger: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def summed_months(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("month", "CustomerKey").agg(*[F.sum(c).alias(c) for c in ("purchase_lines", "revenue", "returned_units")])
+
+
 def start_monthly_kpis(
     spark: SparkSession, sales_dir: str, returns_dir: str, products: DataFrame, table_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
@@ -39,9 +43,10 @@ def start_monthly_kpis(
     returns = landed_stream(spark, returns_dir, schemas.RAW_PRODUCT_RETURNS)
     ledger = sales_ledger(type_sales(landed_sales_stream(spark, sales_dir)), type_returns(returns))
 
+    table = BatchTable(spark, table_dir, summed_months)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sums = customer_months(batch, products).withColumn("batch", F.lit(batch_id).cast("long"))
-        sums.write.mode("append").parquet(table_dir)
+        table.add(customer_months(batch, products), batch_id)
 
     writer = ledger.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(availableNow=True).start()
@@ -53,8 +58,7 @@ def monthly_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
     ``churned`` counts buyers who bought nothing in the next month. It is NULL
     for months without buyers and for the latest with any.
     """
-    parts = spark.read.parquet(table_dir).dropDuplicates(["batch", "month", "CustomerKey"])
-    sums = parts.groupBy("month", "CustomerKey").agg(*[F.sum(c).alias(c) for c in ("purchase_lines", "revenue", "returned_units")])
+    sums = BatchTable(spark, table_dir, summed_months).read()
     is_buyer = F.col("CustomerKey").isNotNull()
     # Rows without a customer, one per month, share a window with each other only.
     following = F.lead("month").over(Window.partitionBy("CustomerKey").orderBy("month"))
