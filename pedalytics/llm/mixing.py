@@ -2,19 +2,19 @@
 
 Each source is a queue of its documents in a shuffled order. A document's
 virtual finish time is the number of words its source has sent up to its end,
-divided by the source's target. Serving all queues by finish time keeps the
-sources in their target proportions at every point of the mix. At virtual time
-``t`` source ``i`` has sent ``t * target_i`` words; as the targets add up to
-the budget, the budget is spent at time 1 exactly, and the mix ends there. A
-source whose target exceeds its size starts over, up to a number of passes.
+divided by the source's target. All documents are sorted by finish time, which
+keeps the sources in their target proportions at every point of the mix, and the
+mix ends where its words reach the budget. A source whose target exceeds its size
+starts over, up to a number of passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalytics.llm.tables import WORD, corpus_table, stored, text_or_empty
+from pedalytics.operators.running import total_before
 
 
 def cycling_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
@@ -51,7 +51,8 @@ def fair_queue(sized: DataFrame, targets: DataFrame, passes: int = 3, seed: int
 
     Returns one row per input row with source_size, target, ``finish`` (virtual
     finish time in the first pass) and ``taken``, the words taken over all
-    passes; the document that crosses its source's target is taken in part.
+    passes. The budget is the number of all words; the document that crosses it
+    is taken in part, so a source misses its target by about a document.
     Documents without words have nothing to take. A running total over a
     source is the total of the hash buckets before plus one inside the bucket,
     so no task orders a whole source.
@@ -79,18 +80,34 @@ def fair_queue(sized: DataFrame, targets: DataFrame, passes: int = 3, seed: int
         .join(where, F.col("_here").eqNullSafe(F.col("_at")))
         .withColumn("_begin", F.col("_start") + F.col("_inside"))
     )
-    quota = F.round("target").cast("long")
+    queued = stored(queued.select("doc_id", "source", "size", "source_size", "target", "_begin"), "mix-queues")
+    finish = lambda turn: F.when(F.col("target") > 0, (F.col("_begin") + F.col("size") + F.col("source_size") * turn) / F.col("target"))
+    servings = F.explode(F.array(*map(finish, range(passes)))).alias("finish")
+    budget = targets.agg(F.sum("source_size")).first()[0] or 0
+    end, room = budget_end(queued.where("size > 0").select("source", "size", servings), budget)
     taken = F.lit(0).cast("long")
     for turn in range(passes):
-        room = quota - F.col("source_size") * turn - F.col("_begin")
-        taken = taken + F.greatest(F.least(room, F.col("size")), F.lit(0))
-    finish = F.when(F.col("target") > 0, (F.col("_begin") + F.col("size")) / F.col("target"))
+        at = F.struct(finish(turn).alias("finish"), "source")
+        taken = taken + F.when(at < end, F.col("size")).when(at == end, room).otherwise(0)
     return queued.select(
         "doc_id", "source", "size", "source_size", "target",
-        F.coalesce(finish, F.lit(0.0)).alias("finish"), taken.alias("taken"),
+        F.coalesce(finish(0), F.lit(0.0)).alias("finish"), F.when(F.col("size") > 0, taken).otherwise(0).alias("taken"),
     )
 
 
+def budget_end(servings: DataFrame, budget: int) -> tuple[Column, Column]:
+    """The place in the mix, as finish time and source, that reaches ``budget``, and the words that it may still give.
+
+    ``servings`` (source, size, finish) holds every document once for each pass.
+    They are range-sorted by finish time, and running totals per range find the place.
+    """
+    placed = total_before(servings, [], [F.col("finish").asc(), F.col("source").asc_nulls_first()], "size", "before")
+    last = placed.where((F.col("before") < budget) & (F.col("before") + F.col("size") >= budget)).first()
+    finish, source, room = (last.finish, last.source, budget - last.before) if last else (-1.0, None, 0)
+    source = F.lit(source).cast(servings.schema["source"].dataType)
+    return F.struct(F.lit(finish).alias("finish"), source.alias("source")), F.lit(room)
+
+
 def mix_sources(docs: DataFrame, passes: int = 3, seed: int = 17) -> DataFrame:
     """Mix ``docs`` (doc_id, source, text) with cycling source weights, in serving order.
 

@@ -66,12 +66,30 @@ def test_mix_reaches_the_targets(spark):
     for r in mixed:
         taken[r.source] += r.taken
         assert 0 <= r.taken <= 3 * r["size"] and r.target == pytest.approx(want[r.source])
-    assert len(mixed) == len(rows) and all(abs(taken[s] - want[s]) <= 1 for s in want)
+    # the budget is met to the word, each source's share to one document
+    largest = {s: max(r["size"] for r in mixed if r.source == s) for s in want}
+    assert len(mixed) == len(rows) and sum(taken.values()) == sum(size.values())
+    assert all(abs(taken[s] - want[s]) <= largest[s] + 1 for s in want)
     assert [r.finish for r in mixed] == sorted(r.finish for r in mixed)
     served = mixing.mixed_rows(docs)
     assert served.columns == docs.columns and max(Counter((r.doc_id, r.text) for r in served.distinct().collect()).values()) <= 3
 
 
+def test_mix_equals_serving_one_document_after_the_other(spark):
+    """Queues served by finish time until the budget is spent, as a loop over all servings."""
+    rows = [(i, " ".join(["w"] * (i * 7 % 23))) for i in range(200)]
+    mixed = mixing.mix_sources(documents(spark, rows)).collect()
+    servings = []
+    for r in mixed:
+        begin = round(r.finish * r.target) - r["size"]
+        servings += [((begin + r["size"] + turn * r.source_size) / r.target, r.source or "", r.doc_id, r["size"]) for turn in range(3) if r["size"]]
+    left, taken = sum(r["size"] for r in mixed), Counter()
+    for _, _, doc, size in sorted(servings):
+        taken[doc] += min(size, left)
+        left -= min(size, left)
+    assert {r.doc_id: r.taken for r in mixed} == {i: taken[i] for i, _ in rows}
+
+
 def base_counts(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]
