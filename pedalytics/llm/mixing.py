@@ -4,8 +4,10 @@ Each source is a queue of its documents in a shuffled order. A document's
 virtual finish time is the number of words its source has sent up to its end,
 divided by the source's target. All documents are sorted by finish time, which
 keeps the sources in their target proportions at every point of the mix, and the
-mix ends where its words reach the budget. A source whose target exceeds its size
-starts over, up to a number of passes.
+mix ends where its words reach the budget. The document that a source is sending
+when its target is met queues in small packets, so that one long document can't
+keep a source far from its target. A source whose target exceeds its size starts
+over, up to a number of passes.
 """
 
 from __future__ import annotations
@@ -51,8 +53,8 @@ def fair_queue(sized: DataFrame, targets: DataFrame, passes: int = 3, seed: int
 
     Returns one row per input row with source_size, target, ``finish`` (virtual
     finish time in the first pass) and ``taken``, the words taken over all
-    passes. The budget is the number of all words; the document that crosses it
-    is taken in part, so a source misses its target by about a document.
+    passes. The budget is the number of all words. A source meets its target
+    but for a thousandth of one document; that document is taken in part.
     Documents without words have nothing to take. A running total over a
     source is the total of the hash buckets before plus one inside the bucket,
     so no task orders a whole source.
@@ -81,24 +83,31 @@ def fair_queue(sized: DataFrame, targets: DataFrame, passes: int = 3, seed: int
         .withColumn("_begin", F.col("_start") + F.col("_inside"))
     )
     queued = stored(queued.select("doc_id", "source", "size", "source_size", "target", "_begin"), "mix-queues")
-    finish = lambda turn: F.when(F.col("target") > 0, (F.col("_begin") + F.col("size") + F.col("source_size") * turn) / F.col("target"))
-    servings = F.explode(F.array(*map(finish, range(passes)))).alias("finish")
-    budget = targets.agg(F.sum("source_size")).first()[0] or 0
-    end, room = budget_end(queued.where("size > 0").select("source", "size", servings), budget)
-    taken = F.lit(0).cast("long")
-    for turn in range(passes):
-        at = F.struct(finish(turn).alias("finish"), "source")
-        taken = taken + F.when(at < end, F.col("size")).when(at == end, room).otherwise(0)
+
+    def packets(turn: int) -> Column:
+        """What a pass sends of the document, as finish times and words: all at once, or up to 1000 packets at the target."""
+        begin = F.col("_begin") + F.col("source_size") * turn
+        cut = (begin < F.col("target")) & (begin + F.col("size") > F.col("target"))
+        count = F.when(cut, F.least("size", F.lit(1000))).otherwise(F.lit(1)).cast("long")
+        sent = lambda k: F.floor(F.col("size") * k / count)
+        packet = lambda k: F.struct(((begin + sent(k)) / F.col("target")).alias("finish"), "source", (sent(k) - sent(k - 1)).alias("size"))
+        return F.transform(F.sequence(F.lit(1).cast("long"), count), packet)
+
+    sending = queued.where("size > 0").select(F.inline(F.concat(*map(packets, range(passes)))))
+    end, room = budget_end(sending, targets.agg(F.sum("source_size")).first()[0] or 0)
+    words = lambda p: F.when(F.struct(p["finish"], p["source"]) < end, p["size"]).when(F.struct(p["finish"], p["source"]) == end, room).otherwise(0)
+    taken = F.aggregate(F.concat(*map(packets, range(passes))), F.lit(0).cast("long"), lambda total, p: total + words(p))
+    finish = F.when(F.col("target") > 0, (F.col("_begin") + F.col("size")) / F.col("target"))
     return queued.select(
         "doc_id", "source", "size", "source_size", "target",
-        F.coalesce(finish(0), F.lit(0.0)).alias("finish"), F.when(F.col("size") > 0, taken).otherwise(0).alias("taken"),
+        F.coalesce(finish, F.lit(0.0)).alias("finish"), F.when(F.col("size") > 0, taken).otherwise(0).alias("taken"),
     )
 
 
 def budget_end(servings: DataFrame, budget: int) -> tuple[Column, Column]:
     """The place in the mix, as finish time and source, that reaches ``budget``, and the words that it may still give.
 
-    ``servings`` (source, size, finish) holds every document once for each pass.
+    ``servings`` (source, size, finish) holds everything that could be sent in all passes.
     They are range-sorted by finish time, and running totals per range find the place.
     """
     placed = total_before(servings, [], [F.col("finish").asc(), F.col("source").asc_nulls_first()], "size", "before")

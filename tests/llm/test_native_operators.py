@@ -66,10 +66,10 @@ def test_mix_reaches_the_targets(spark):
     for r in mixed:
         taken[r.source] += r.taken
         assert 0 <= r.taken <= 3 * r["size"] and r.target == pytest.approx(want[r.source])
-    # the budget is met to the word, each source's share to one document
+    # the budget is met to the word, each source's share to a thousandth of its longest document
     largest = {s: max(r["size"] for r in mixed if r.source == s) for s in want}
     assert len(mixed) == len(rows) and sum(taken.values()) == sum(size.values())
-    assert all(abs(taken[s] - want[s]) <= largest[s] + 1 for s in want)
+    assert all(abs(taken[s] - want[s]) <= 1 + largest[s] / 1000 for s in want)
     assert [r.finish for r in mixed] == sorted(r.finish for r in mixed)
     served = mixing.mixed_rows(docs)
     assert served.columns == docs.columns and max(Counter((r.doc_id, r.text) for r in served.distinct().collect()).values()) <= 3
@@ -82,7 +82,10 @@ def test_mix_equals_serving_one_document_after_the_other(spark):
     servings = []
     for r in mixed:
         begin = round(r.finish * r.target) - r["size"]
-        servings += [((begin + r["size"] + turn * r.source_size) / r.target, r.source or "", r.doc_id, r["size"]) for turn in range(3) if r["size"]]
+        for start in (begin + turn * r.source_size for turn in range(3) if r["size"]):
+            at_target = start < r.target < start + r["size"]  # sent word by word
+            ends = range(1, r["size"] + 1) if at_target else [r["size"]]
+            servings += [((start + end) / r.target, r.source or "", r.doc_id, 1 if at_target else r["size"]) for end in ends]
     left, taken = sum(r["size"] for r in mixed), Counter()
     for _, _, doc, size in sorted(servings):
         taken[doc] += min(size, left)
