@@ -2,12 +2,14 @@
 
 Similar texts get 64-bit fingerprints that differ in few bits. To find all
 pairs within ``r`` bits, the fingerprint is cut into ``r + 1`` blocks: in a
-close pair at least one block is equal. Each block has a tree of its own that
-partitions fingerprints by the block's Hamming distance to vantage points. As
-the distance looked for is zero there, the triangle inequality leaves exactly
-one shard to search, and no shard is copied. Inside a shard, a vantage-point
-tree over the whole fingerprint halves the points by distance; only points
-within ``r`` of the boundary are compared across it.
+close pair at least one block is equal. Large tables take more blocks, of which
+then several are equal, so that shards share more bits. Each choice of equal
+blocks has a tree of its own that partitions fingerprints by the blocks'
+Hamming distance to vantage points. As the distance looked for is zero there,
+the triangle inequality leaves exactly one shard to search, and no shard is
+copied. Inside a shard, a vantage-point tree over the whole fingerprint halves
+the points by distance; only points within ``r`` of the boundary are compared
+across it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -90,20 +92,36 @@ class VantageSearch:
         return self.group
 
 
-def shards(fingerprints: Column, radius: int, levels: int) -> Column:
-    """The shard of a fingerprint in each block's tree: its distances to ``levels`` vantage points."""
-    blocks, rng, out = radius + 1, random.Random(64), []
-    for b in range(blocks):
-        low, high = 64 * b // blocks, 64 * (b + 1) // blocks
-        mask = (1 << high - low) - 1
-        block = F.shiftrightunsigned(fingerprints, low).bitwiseAND(F.lit(mask))
-        shard = F.lit(b).cast("long")
-        for _ in range(levels):
-            shard = shard * (high - low + 1) + F.bit_count(block.bitwiseXOR(F.lit(rng.getrandbits(high - low))))
-        out.append(F.struct(F.lit(b).alias("tree"), shard.alias("shard")))
+def shared_bits(radius: int, extra: int) -> list[int]:
+    """Masks of which fingerprints within ``radius`` bits agree on at least one.
+
+    The 64 bits are cut into ``radius`` + 1 + ``extra`` blocks. Differences touch at
+    most ``radius`` of them, so some ``extra`` + 1 blocks are equal throughout.
+    """
+    count = radius + 1 + extra
+    blocks = [(1 << 64 * (b + 1) // count) - (1 << 64 * b // count) for b in range(count)]
+    return [sum(chosen) for chosen in combinations(blocks, extra + 1)]
+
+
+def shards(fingerprints: Column, masks: list[int], levels: int) -> Column:
+    """The shard of a fingerprint in the tree of each mask: its distances, under the mask, to ``levels`` vantage points."""
+    rng, out = random.Random(64), []
+    signed = lambda bits: F.lit(bits - (1 << 64) if bits >> 63 else bits)
+    for tree, mask in enumerate(masks):
+        seen = fingerprints.bitwiseAND(signed(mask))
+        away = [F.bit_count(seen.bitwiseXOR(signed(rng.getrandbits(64) & mask))) for _ in range(levels)]
+        out.append(F.struct(F.lit(tree).alias("tree"), F.xxhash64(F.lit(tree), *away).alias("shard")))
     return F.array(*out)
 
 
+def blocks_beyond(rows: int, radius: int, shard_rows: int) -> int:
+    """How many blocks more than ``radius`` + 1 it takes for a shard's shared bits to tell ``rows`` random fingerprints apart."""
+    extra = 0
+    while rows / 2 ** (64 * (extra + 1) / (radius + 1 + extra)) > shard_rows:
+        extra += 1
+    return extra
+
+
 def block_pairs(dealt: DataFrame, most: int) -> DataFrame:
     """Cut the shards of ``dealt`` (fp, tree, shard) into blocks of about ``most`` rows.
 
@@ -119,15 +137,17 @@ def block_pairs(dealt: DataFrame, most: int) -> DataFrame:
     return cut.select("fp", "tree", "shard", "block", *ends)
 
 
-def near_links(prints: DataFrame, radius: int, shard_rows: int = 2000, most: int = 20_000) -> DataFrame:
+def near_links(prints: DataFrame, radius: int, shard_rows: int = 2000, most: int = 20_000, extra: int | None = None) -> DataFrame:
     """Links (a, b) that join all distinct ``fp`` of ``prints`` within ``radius`` bits of each other.
 
     A group of ``n`` points in a shard gives ``n - 1`` links, not all its pairs.
-    The trees get deeper as the table grows, so that shards keep their size. Close
-    fingerprints can still fill one; beyond ``most`` rows it is cut into blocks,
+    As the table grows the trees get deeper and shards share more bits (``extra``,
+    see ``shared_bits``), so that they keep their size. Close fingerprints can still fill one; beyond ``most`` rows it is cut into blocks,
     and each pair of blocks is compared in a task of its own.
     """
-    levels = max(0, min(8, math.ceil(math.log(max(prints.count(), 1) / shard_rows, 6))))
+    rows = max(prints.count(), 1)
+    extra = blocks_beyond(rows, radius, shard_rows) if extra is None else extra
+    levels = max(0, min(8 * (extra + 1), math.ceil(math.log(rows / shard_rows, 6))))
 
     def link(pair: pa.Table) -> pa.Table:
         points = np.ascontiguousarray(pair["fp"].to_numpy())
@@ -140,7 +160,7 @@ def near_links(prints: DataFrame, radius: int, shard_rows: int = 2000, most: int
         joined = group != np.arange(len(points))
         return pa.table({"a": points[joined], "b": points[group[joined]]})
 
-    dealt = prints.select("fp", F.explode(shards(F.col("fp"), radius, levels)).alias("at"))
+    dealt = prints.select("fp", F.explode(shards(F.col("fp"), shared_bits(radius, extra), levels)).alias("at"))
     pairs = block_pairs(dealt.select("fp", "at.*"), most)
     return pairs.groupBy("tree", "shard", "first", "second").applyInArrow(link, "a long, b long")
 
@@ -169,9 +189,9 @@ def group_near_copies(docs: DataFrame, width: int = 3, radius: int = 3) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` (doc_id, text and any others) with one row of each group: its smallest doc_id."""
+    """``docs`` (doc_id, text and any others) with one row of each group: its smallest doc_id, or one without if none has any."""
     groups = group_near_copies(docs, width, radius)
-    stays = groups.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("s")).select("s.*")
+    stays = groups.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("s")).select("s.*")
     stays = stays.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     rows = docs.select(F.xxhash64("text").alias("_of"), F.struct("*").alias("_row"))
     kept = rows.join(stays, (F.col("_of") == F.col("_key")) & F.col("_row.doc_id").eqNullSafe(F.col("_id")))

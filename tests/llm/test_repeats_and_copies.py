@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pedalytics.llm import repeats, simhash
 from pedalytics.llm.components import components
@@ -71,13 +72,13 @@ def test_near_copies_match_brute_force(spark):
     assert kept.count() == len(set(group)) and kept.columns == documents(spark, []).columns
 
 
-@pytest.mark.parametrize("shard_rows", [10, 10_000])
-def test_links_within_three_bits_are_complete(spark, shard_rows):
+@pytest.mark.parametrize("shard_rows, extra", [(10, None), (10_000, None), (10, 1), (3, 2)])
+def test_links_within_three_bits_are_complete(spark, shard_rows, extra):
     rng = np.random.default_rng(2)
     centres = rng.integers(0, 1 << 62, 60)
     near = [int(c) ^ sum(1 << int(b) for b in rng.choice(62, 2, replace=False)) for c in centres for _ in range(12)]
     points = sorted(set(near) | set(map(int, rng.integers(0, 1 << 62, 500))))
-    links = simhash.near_links(spark.createDataFrame([(p,) for p in points], "fp long"), 3, shard_rows)
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in points], "fp long"), 3, shard_rows, extra=extra)
     root = {r.node: r.root for r in components(links).collect()}
     for i, a in enumerate(points):
         for b in points[:i]:
@@ -85,6 +86,18 @@ def test_links_within_three_bits_are_complete(spark, shard_rows):
     assert len({root.get(p, p) for p in points}) > 500
 
 
+def test_shards_stay_small_as_fingerprints_grow_in_number(spark):
+    """With few rows wanted to a shard, 300,000 stand for many more."""
+    assert [simhash.blocks_beyond(10**n, 3, 2000) for n in (6, 8, 9, 12, 15)] == [0, 0, 1, 2, 4]
+    extra = simhash.blocks_beyond(300_000, 3, 1)
+    prints = spark.range(300_000).select(F.xxhash64("id").alias("fp"))
+    largest = {}
+    for more in (0, extra):
+        at = F.explode(simhash.shards(F.col("fp"), simhash.shared_bits(3, more), 8 * (more + 1))).alias("at")
+        largest[more] = prints.select(at).groupBy("at").count().agg(F.max("count")).first()[0]
+    assert extra == 1 and largest[1] * 4 < largest[0] < 2000
+
+
 def test_a_shard_of_many_close_fingerprints_is_compared_in_blocks(spark):
     prints = spark.createDataFrame([((5 << 40) + i,) for i in range(1024)], "fp long")
     one = prints.selectExpr("fp", "0 AS tree", "0L AS shard")
