@@ -16,10 +16,23 @@ from pyspark.sql import functions as F
 
 from pedalytics.llm.tables import corpus_table
 
-#: Terms that reject a URL on their own.
-STRICT_TERMS = ("adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
+#: Terms that reject a URL on their own: sexual content, gambling, medicine without prescription, fraud and piracy.
+STRICT_TERMS = tuple("""
+    adult bdsm bukkake camgirl camgirls camsex cumshot deepthroat erotic erotica escort escorts fetish gangbang
+    hardcore hentai hookup hookups horny livesex milf milfs naked nude nudes nudity onlyfans orgy porn porno pornography
+    pornstar sex sexcam sexchat sexy shemale stripper strippers striptease swingers xxx
+    baccarat betting bets blackjack bookmaker bookmakers casino casinos gambling jackpot poker roulette slots
+    sportsbook
+    ambien cialis kamagra levitra oxycontin pills tramadol valium viagra xanax
+    carding counterfeit fullz keygen keylogger malware phishing scam spam spammer warez
+""".split())
 #: Terms that are common in honest URLs too; several different ones reject.
-SOFT_TERMS = ("ads", "bet", "bonus", "cheap", "click", "deal", "farm", "free", "lucky", "promo", "track", "win")
+SOFT_TERMS = tuple("""
+    ads affiliate affiliates babes backlinks bet bonus cams cash cheap cheat cheats clickbait coupon coupons crack
+    cracked dating deal deals diet discount download earn fast free girls hack hot instant investment loan loans lottery
+    lucky miracle money nulled offer offers opt-in payday pharmacy popup prize promo promos proxy rich singles spins
+    sponsored sweepstakes teen teens torrent torrents track tracker tracking unlock weightloss win winner winners
+""".split())
 #: (host, path prefix, verdict)
 RULES = (
     ("org", "/", "allow"),
@@ -63,11 +76,12 @@ def vocabulary_hits(strict: tuple[str, ...], soft: tuple[str, ...]):
         for kind, words in enumerate((strict, soft)):
             for word in words:
                 terms.add_word(word, (kind, word))
-        terms.make_automaton()
+        if strict or soft:
+            terms.make_automaton()
 
         def count(url: str | None) -> tuple[int, int]:
             text, found = (url or "").lower(), (set(), set())
-            for end, (kind, word) in terms.iter(text):
+            for end, (kind, word) in terms.iter(text) if len(terms) else ():
                 start = end - len(word) + 1
                 if not text[max(0, start - 1) : start].isalnum() and not text[end + 1 : end + 2].isalnum():
                     found[kind].add(word)
@@ -79,6 +93,27 @@ def vocabulary_hits(strict: tuple[str, ...], soft: tuple[str, ...]):
     return hits
 
 
+def learn_terms(
+    urls: DataFrame, certain: float = 0.9, likely: float = 0.5, most: int = 50_000
+) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Strict and soft terms from labelled ``urls`` (url, blocked), for ``judge_urls``.
+
+    A term's weight is the share of blocked URLs among those that hold it, at the
+    lower end of its 95% interval, so rare terms weigh little. From ``certain`` on a
+    term is strict, from ``likely`` on soft. Terms are runs of letters and digits in lower
+    case with a letter in them; a URL counts once however often it holds one, and each
+    repeated row counts. NULL URLs and labels are left out. Every task holds the
+    vocabulary, so only the ``most`` heaviest terms are returned, ties by term.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit(r"[\p{L}\p{N}]*\p{L}[\p{L}\p{N}]*"), 0))
+    counts = urls.where("url IS NOT NULL AND blocked IS NOT NULL").select(F.explode(words).alias("term"), "blocked")
+    n, share, z = F.col("n"), F.col("share"), 1.96
+    low = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    weighed = counts.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("blocked").cast("int")).alias("share"))
+    found = weighed.select("term", low.alias("weight")).where(F.col("weight") >= likely).orderBy(F.desc("weight"), "term").limit(most).collect()
+    return tuple(r.term for r in found if r.weight >= certain), tuple(r.term for r in found if r.weight < certain)
+
+
 def judge_urls(
     pages: DataFrame, rules=RULES, strict=STRICT_TERMS, soft=SOFT_TERMS, soft_limit: int = 2
 ) -> DataFrame:
@@ -87,7 +122,8 @@ def judge_urls(
     Returns page_id, host, path, rule, verdict (allow or block), strict_terms
     and soft_terms. A NULL URL or one without ``://`` has an empty host and
     path, so no rule fits it and its words decide; a URL without words is
-    allowed. Repeated rows are judged alike; an empty table gives no rows.
+    allowed. Repeated rows are judged alike, other columns are ignored, and an
+    empty table gives no rows. ``strict`` and ``soft`` can come from ``learn_terms``.
     """
     seen = pages.select(
         "page_id",
