@@ -10,6 +10,7 @@ from pedalytics.functions.money import (
 )
 from pedalytics.functions.text import (
     base_product,
+    collapse_spaces,
     normalize_email,
     order_key,
     standardize_name_part,
@@ -19,6 +20,7 @@ __all__ = [
     "REVENUE",
     "age_in_years",
     "base_product",
+    "collapse_spaces",
     "exact_sum",
     "line_revenue",
     "normalize_email",
