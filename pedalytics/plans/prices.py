@@ -33,7 +33,7 @@ def price_changes(price_lists: DataFrame) -> DataFrame:
     return changes.select("ProductKey", "valid_from", until.alias("valid_to"), "list_price", "previous_price")
 
 
-def _price_on(days: DataFrame, changes: DataFrame, day: Column, name: str) -> DataFrame:
+def price_on(days: DataFrame, changes: DataFrame, day: Column, name: str) -> DataFrame:
     """``days`` with the price in force on ``day``, NULL before a product's first price."""
     c = changes.select(F.col("ProductKey").alias("_product"), "valid_from", "valid_to", F.col("list_price").alias(name))
     in_force = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day <= F.col("valid_to")))
@@ -51,7 +51,7 @@ def _revenue(price: Column) -> Column:
 
 def revenue_by_price_of_day(sales: DataFrame, products: DataFrame, price_lists: DataFrame) -> DataFrame:
     """Monthly revenue at the price of each order date and at today's price."""
-    priced = _price_on(_per_day(sales), price_changes(price_lists), F.col("OrderDate"), "_price")
+    priced = price_on(_per_day(sales), price_changes(price_lists), F.col("OrderDate"), "_price")
     return with_price(priced, products).groupBy(F.year("OrderDate").alias("Year"), F.month("OrderDate").alias("Month")).agg(
         F.sum("_lines").alias("lines"),
         F.coalesce(F.sum(F.when(F.col("_price").isNull(), F.col("_lines"))), F.lit(0)).cast("bigint").alias("unpriced_lines"),
@@ -69,8 +69,8 @@ def split_growth(sales: DataFrame, territories: DataFrame, price_lists: DataFram
     countries = territories.select(F.col("SalesTerritoryKey").alias("TerritoryKey"), "Country")
     days = _per_day(sales, "TerritoryKey").join(countries, "TerritoryKey")
     changes = price_changes(price_lists)
-    priced = _price_on(days, changes, F.col("OrderDate"), "_price")
-    priced = _price_on(priced, changes, F.add_months("OrderDate", -12), "_earlier")
+    priced = price_on(days, changes, F.col("OrderDate"), "_price")
+    priced = price_on(priced, changes, F.add_months("OrderDate", -12), "_earlier")
     quarterly = priced.groupBy("Country", F.year("OrderDate").alias("Year"), F.quarter("OrderDate").alias("Quarter")).agg(
         _revenue(F.col("_price")).alias("revenue"), _revenue(F.col("_price") - F.col("_earlier")).alias("_effect")
     )
