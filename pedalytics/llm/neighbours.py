@@ -71,7 +71,7 @@ def scan(query: np.ndarray, candidates: np.ndarray, k: int, block: int = 16, err
     return found[so_far <= best[-1] * (1 + 1e-9) + 1e-12] if len(best) else found
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.65, block_rows: int = 20_000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.75, block_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (vec_id, embedding) to each row that ``is_query`` selects.
 
     Returns query_id, rank, vec_id and score, the cosine of the original

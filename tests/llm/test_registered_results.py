@@ -37,4 +37,4 @@ def test_nearest_vectors_are_nearly_all_found(spark):
         scores = np.where(ids == ids[i], -2, vectors @ vectors[i])
         want |= {(int(ids[i]), int(ids[j])) for j in np.lexsort((ids, -scores))[:5]}
     found = {(r.query_id, r.vec_id) for r in neighbours.nearest_embeddings(spark, root).collect()}
-    assert len(found) == len(want) and len(found & want) >= 0.9 * len(want), len(found & want) / len(want)
+    assert len(found) == len(want) and len(found & want) >= 0.95 * len(want), len(found & want) / len(want)
