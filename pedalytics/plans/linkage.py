@@ -78,6 +78,25 @@ def _times_likelier(match: Weights, chance: Weights) -> Column:
     return reduce(lambda x, y: x * y, each)
 
 
+def random_pairs(left: DataFrame, right: DataFrame, known: int) -> DataFrame:
+    """Each record of ``left`` with about eight of the ``known`` customers of ``right``, whoever they are.
+
+    Merged, as are all joins here: a list takes many times its file's size in
+    memory, so one that looks small enough to broadcast may not be.
+    """
+    place = lambda *key: F.pmod(F.xxhash64(*key), F.lit(max(known, 1)))
+    drawn = left.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(8)))).withColumn("place", place("record_key", "turn"))
+    return drawn.join(right.withColumn("place", place("CustomerKey")).hint("merge"), "place")
+
+
+def likely_pairs(left: DataFrame, right: DataFrame, most: int) -> DataFrame:
+    """Records and customers that share a block of at most ``most`` customers, once for each such block."""
+    blocks = right.withColumn("block", F.explode(_blocks(F.col("b"))))
+    usual = blocks.groupBy("block").count().where(F.col("count") <= most).select("block")
+    asked = left.withColumn("block", F.explode(_blocks(F.col("a"))))
+    return asked.join(usual.hint("merge"), "block").join(blocks.hint("merge"), "block")
+
+
 def link_customers(records: DataFrame, customers: DataFrame, turns: int = 8, most: int = 100, likely: float = 0.5) -> DataFrame:
     """The most probable customer for every row of ``records``.
 
@@ -97,16 +116,9 @@ def link_customers(records: DataFrame, customers: DataFrame, turns: int = 8, mos
     left = _details(records, "record_key").withColumnRenamed("d", "a")
     right = _details(customers, "CustomerKey").withColumnRenamed("d", "b")
     known = customers.count()
-    draw = F.pmod(F.xxhash64("record_key", "turn"), F.lit(max(known, 1)))
-    drawn = left.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(8)))).withColumn("place", draw)
-    random = drawn.join(right.withColumn("place", F.pmod(F.xxhash64("CustomerKey"), F.lit(max(known, 1)))), "place")
-    chance = _shares(random.select(_compared(F.col("a"), F.col("b"))), F.lit(1.0), 0.5)
+    chance = _shares(random_pairs(left, right, known).select(_compared(F.col("a"), F.col("b"))), F.lit(1.0), 0.5)
 
-    blocks = right.withColumn("block", F.explode(_blocks(F.col("b"))))
-    usual = blocks.groupBy("block").count().where(F.col("count") <= most).select("block")
-    asked = left.withColumn("block", F.explode(_blocks(F.col("a"))))
-    pairs = asked.join(usual, "block").join(blocks, "block")
-    pairs = stored(pairs.select("record_key", "CustomerKey", *_compared(F.col("a"), F.col("b"))).distinct(), "pairs")
+    pairs = stored(likely_pairs(left, right, most).select("record_key", "CustomerKey", *_compared(F.col("a"), F.col("b"))).distinct(), "pairs")
 
     match = {c: {level: 0.9 if level == top else 0.1 / top for level in range(top + 1)} for c in COMPARED for top in [max(chance[c])]}
     match["names"] = {0: 0.02, 1: 0.08, 2: 0.2, 3: 0.2, 4: 0.5}
@@ -122,4 +134,4 @@ def link_customers(records: DataFrame, customers: DataFrame, turns: int = 8, mos
             matched = min(max(found / total, 0.01), 0.99)
     best = scored.groupBy("record_key").agg(F.max(F.struct("probability", (-F.col("CustomerKey")).alias("_key"))).alias("best"))
     best = best.where(F.col("best.probability") >= likely).select("record_key", (-F.col("best._key")).alias("matched_key"), "best.probability")
-    return records.select("record_key").join(best, "record_key", "left")
+    return records.select("record_key").join(best.hint("merge"), "record_key", "left")

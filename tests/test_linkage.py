@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pedalytics.plans.linkage import link_customers
+from pedalytics.plans.linkage import _details, likely_pairs, link_customers, random_pairs
 from pedalytics.schemas import RAW_CUSTOMERS
 
 COLUMNS = [f.name for f in RAW_CUSTOMERS.fields]
@@ -54,3 +54,12 @@ def test_empty_lists(spark):
     one = spark.createDataFrame([tuple(person(random.Random(1), 5)[c] for c in COLUMNS)], RAW_CUSTOMERS)
     assert link_customers(none.withColumnRenamed("CustomerKey", "record_key"), one).isEmpty()
     assert [tuple(r) for r in link_customers(one.withColumnRenamed("CustomerKey", "record_key"), none).collect()] == [(5, None, None)]
+
+
+def test_lists_are_never_broadcast(spark):
+    people = spark.createDataFrame([tuple(person(random.Random(k), k)[c] for c in COLUMNS) for k in range(9)], RAW_CUSTOMERS)
+    left = _details(people.withColumnRenamed("CustomerKey", "record_key"), "record_key").withColumnRenamed("d", "a").limit(5)
+    right = _details(people, "CustomerKey").withColumnRenamed("d", "b").limit(5)  # so few rows would be broadcast
+    for pairs in (random_pairs(left, right, 9), likely_pairs(left, right, 100)):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
