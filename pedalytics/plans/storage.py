@@ -46,7 +46,8 @@ def box_numbers(df: DataFrame, columns: list[str], cuts: int) -> DataFrame:
         placed = boxed.withColumn("_place", _place(df, column))
         points = placed.groupBy("_box").agg(F.percentile_approx("_place", shares, 100 * cuts).alias("_points"))
         slice_ = F.size(F.filter("_points", lambda p: p < F.col("_place")))
-        boxed = placed.join(points, "_box").withColumn("_box", F.col("_box") * cuts + slice_).select(*df.columns, "_box")
+        # One row per box; joined by shuffle, all rows of a box would meet in one task.
+        boxed = placed.join(F.broadcast(points), "_box").withColumn("_box", F.col("_box") * cuts + slice_).select(*df.columns, "_box")
     return boxed
 
 

@@ -61,3 +61,11 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf001):
     assert _same(fact.drop("SalesFactID"), gold.gold_sales_fact(spark, sf001).drop("SalesFactID"))
     plan = fact.join(customers.hint("merge"), "CustomerKey")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan and "SelectedBucketsCount: 5 out of 5" in plan
+
+
+def test_boxes_are_cut_without_moving_rows_by_box(spark):
+    rows = spark.createDataFrame([(i, i % 7) for i in range(200)], "a long, b long")
+    boxed = storage.box_numbers(rows, ["a", "b"], 3)
+    plan = boxed._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert boxed.select("_box").distinct().count() == 9
