@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pedalytics import schemas
@@ -15,9 +16,11 @@ from pedalytics.plans import gold, layers, manifest, quality, silver
 from pedalytics.plans.views import VIEWS
 from pedalytics.session import new_run_folder
 from pedalytics.sources import landing
-from pedalytics.sources.sinks import UnfinishedWriteError, write_once
+from pedalytics.sources.sinks import UnfinishedWriteError, open_folders, write_once
 from pedalytics.sources.tables import RawTables
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
@@ -311,3 +314,37 @@ def test_merging_files_keeps_rows_and_reaches_the_size(spark, tiny):
     assert report.undersized_files <= 1 and 1 < report.files_after < 60
     back = spark.read.parquet(f"{base}/merged/{report.files_after}-files")
     assert back.exceptAll(lines).isEmpty() and lines.exceptAll(back).isEmpty()
+
+
+def _settings_of_partitioned_writes(spark, monkeypatch) -> list[str]:
+    """What each later write split into folders finds as its number of open folders."""
+    seen, split = [], DataFrameWriter.partitionBy
+
+    def noting(self, *columns):
+        if columns:
+            seen.append(spark.conf.get(OPEN_WRITERS, "0"))
+        return split(self, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting)
+    return seen
+
+
+def test_open_folders_spare_the_sort_by_folder(spark):
+    spark.sql(f"CREATE TABLE split_rows (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part) LOCATION '{new_run_folder(spark, 'split')}'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO split_rows SELECT id, id % 3 FROM range(9)").first()[0]
+    assert "Sort" in plan()
+    with open_folders(spark):
+        assert "Sort" not in plan()
+    assert "Sort" in plan()
+    spark.sql("DROP TABLE split_rows")
+
+
+def test_landing_writes_all_folders_at_once(spark, tiny, monkeypatch):
+    seen = _settings_of_partitioned_writes(spark, monkeypatch)
+    lines = RawTables(spark, tiny).order_lines
+    root, folders = new_run_folder(spark, "landing_test"), landing.sales_folders(lines)
+    landing.land_by_folder(lines, folders, root)
+    assert int(seen[0]) >= len(folders) > 1
+    for folder in folders:
+        back, want = landing.read_landed(spark, f"{root}/{folder}", schemas.RAW_ORDER_LINES), landing.sales_of_folder(lines, folder)
+        assert back.exceptAll(want).isEmpty() and want.exceptAll(back).isEmpty()
