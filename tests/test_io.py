@@ -348,3 +348,10 @@ def test_landing_writes_all_folders_at_once(spark, tiny, monkeypatch):
     for folder in folders:
         back, want = landing.read_landed(spark, f"{root}/{folder}", schemas.RAW_ORDER_LINES), landing.sales_of_folder(lines, folder)
         assert back.exceptAll(want).isEmpty() and want.exceptAll(back).isEmpty()
+
+
+def test_quarantine_writes_clean_and_bad_lines_at_once(spark, tiny, monkeypatch):
+    seen, raw = _settings_of_partitioned_writes(spark, monkeypatch), RawTables(spark, tiny)
+    clean, bad = quality.quarantine(raw.order_lines, raw.products, raw.customers, new_run_folder(spark, "quarantine_test"))
+    assert int(seen[0]) >= 2
+    assert spark.read.parquet(clean).count() + spark.read.parquet(bad).count() == raw.order_lines.count()
