@@ -18,7 +18,7 @@ from pedalytics.functions import base_product, parse_mdy
 from pedalytics.operators.numbering import number_rows
 from pedalytics.plans.silver import type_customers, type_returns, type_sales
 from pedalytics.session import new_run_folder
-from pedalytics.sources.sinks import needs_writing, path_exists, write_once
+from pedalytics.sources.sinks import needs_writing, open_folders, path_exists, write_once
 from pedalytics.sources.tables import RawTables
 
 FACT_COLUMNS = [
@@ -274,12 +274,13 @@ def publish_star(
 
 def write_fact_by_year(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the fact with one folder per ``TransactionYear`` (NULL in its own)."""
-    (
-        fact.withColumn("TransactionYear", F.year("TransactionDate"))
-        .write.mode(mode)
-        .partitionBy("TransactionYear")
-        .parquet(path)
-    )
+    with open_folders(fact.sparkSession):
+        (
+            fact.withColumn("TransactionYear", F.year("TransactionDate"))
+            .write.mode(mode)
+            .partitionBy("TransactionYear")
+            .parquet(path)
+        )
 
 
 def fact_partitioned_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -355,3 +355,11 @@ def test_quarantine_writes_clean_and_bad_lines_at_once(spark, tiny, monkeypatch)
     clean, bad = quality.quarantine(raw.order_lines, raw.products, raw.customers, new_run_folder(spark, "quarantine_test"))
     assert int(seen[0]) >= 2
     assert spark.read.parquet(clean).count() + spark.read.parquet(bad).count() == raw.order_lines.count()
+
+
+def test_fact_by_year_writes_all_years_at_once(spark, monkeypatch):
+    seen, path = _settings_of_partitioned_writes(spark, monkeypatch), new_run_folder(spark, "fact_test")
+    days = [dt.date(2020 + i % 3, 1, 1) if i % 4 else None for i in range(24)]
+    gold.write_fact_by_year(spark.createDataFrame([(d,) for d in days], "TransactionDate date"), path)
+    assert int(seen[0]) >= 4
+    assert sorted(r.TransactionYear or 0 for r in spark.read.parquet(path).collect()) == sorted(d.year if d else 0 for d in days)
