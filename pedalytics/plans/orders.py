@@ -41,6 +41,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
         keys=[("OrderNumber", order_key("OrderNumber")), ("OrderLineItem", F.col("OrderLineItem"))],
         rank_by=["LoadedAt", "OrderQuantity"],
         columns=LINE_COLUMNS,
+        together=["OrderNumber"],
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pedalytics.plans import analytics
+from pedalytics.plans import analytics, orders
 from tests.test_oracles import CASES
 
 PLAN_ONLY = [n for n in sorted(CASES) if not n.startswith(("silver_", "publish_", "land_", "refresh_", "fact_partitioned", "quarantine", "upsert"))]
@@ -36,3 +36,9 @@ def test_no_python_in_plans(spark, tiny, name):
 def test_sales_lines_are_read_once(spark, tiny, name):
     plan = CASES[name][0](spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [OrderDate#") == 1
+
+
+def test_current_lines_are_sorted_only_after_dealing_them_out(spark, tiny):
+    steps = [line for line in _plan(orders.dedupe_order_lines(spark, tiny)).splitlines() if "Exchange" in line or "Sort " in line]
+    assert "Exchange hashpartitioning(OrderNumber" in steps[-1]
+    assert sum("Exchange" in line for line in steps) == 1
