@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalytics.functions import exact_sum, line_revenue, order_key, parse_mdy
@@ -63,9 +63,15 @@ def basket_sizes(current: DataFrame) -> DataFrame:
 
 
 def inconsistent_orders(current: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on order date, customer or territory."""
-    grouped = current.groupBy("OrderNumber").agg(
-        F.count_distinct(parse_mdy("OrderDate")).alias("distinct_dates"),
+    """Orders whose lines disagree on order date, customer or territory.
+
+    Counting distinct values multiplies and moves the rows, so only orders with
+    more than one combination of the three get that far.
+    """
+    found = current.select("OrderNumber", parse_mdy("OrderDate").alias("OrderDate"), "CustomerKey", "TerritoryKey").distinct()
+    differing = found.withColumn("combinations", F.count(F.lit(1)).over(Window.partitionBy("OrderNumber"))).where("combinations > 1")
+    grouped = differing.groupBy("OrderNumber").agg(
+        F.count_distinct("OrderDate").alias("distinct_dates"),
         F.count_distinct("CustomerKey").alias("distinct_customers"),
         F.count_distinct("TerritoryKey").alias("distinct_territories"),
     )

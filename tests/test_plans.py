@@ -42,3 +42,8 @@ def test_current_lines_are_sorted_only_after_dealing_them_out(spark, tiny):
     steps = [line for line in _plan(orders.dedupe_order_lines(spark, tiny)).splitlines() if "Exchange" in line or "Sort " in line]
     assert "Exchange hashpartitioning(OrderNumber" in steps[-1]
     assert sum("Exchange" in line for line in steps) == 1
+
+
+def test_distinct_values_are_counted_for_differing_orders_only(spark, tiny):
+    plan = _plan(orders.order_consistency_check(spark, tiny))
+    assert plan.index("Expand") < plan.index("(combinations") < plan.index("Window")
