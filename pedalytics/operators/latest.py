@@ -23,6 +23,7 @@ def latest_per_key(
     rank_by: list[str],
     columns: list[str],
     together: list[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per key: the row with the greatest ``rank_by`` values.
 
@@ -31,13 +32,14 @@ def latest_per_key(
     Ties on ``rank_by`` are broken by the remaining columns, so the pick is
     deterministic. NULL sorts lowest in every ranking field. Rows that agree on
     the key columns ``together`` end in one partition, so that grouping the result
-    by these columns moves no rows.
+    by these columns moves no rows. With ``partitions`` there are exactly so many,
+    otherwise Spark joins small ones.
     """
     key_names = [k for k, _ in keys]
     rest = [c for c in columns if c not in key_names and c not in rank_by]
     packed = F.struct(*[F.col(c) for c in rank_by + rest])
     if together:
-        keyed = df.withColumns(dict(keys)).repartition(*together)
+        keyed = df.withColumns(dict(keys)).repartition(*([partitions] if partitions else []), *together)
         grouped = keyed.groupBy(*key_names)
     else:
         grouped = df.groupBy(*[expr.alias(name) for name, expr in keys])

@@ -29,7 +29,7 @@ MIN_SUPPORT = 0.0005
 MIN_CONFIDENCE = 0.05
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+def current_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per order line: latest load wins, then the larger quantity.
 
     The order number comes back normalised; every other column is the
@@ -42,6 +42,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
         rank_by=["LoadedAt", "OrderQuantity"],
         columns=LINE_COLUMNS,
         together=["OrderNumber"],
+        partitions=partitions,
     )
 
 
@@ -204,7 +205,8 @@ def apply_nightly_loads(spark: SparkSession, lines: DataFrame, table_root: str,
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_lines(RawTables(spark, root).order_lines)
+    # Keys shrink a lot on their way, so partitions joined by size would hold very many rows.
+    return current_lines(RawTables(spark, root).order_lines, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:

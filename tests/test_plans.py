@@ -47,3 +47,7 @@ def test_current_lines_are_sorted_only_after_dealing_them_out(spark, tiny):
 def test_distinct_values_are_counted_for_differing_orders_only(spark, tiny):
     plan = _plan(orders.order_consistency_check(spark, tiny))
     assert plan.index("Expand") < plan.index("(combinations") < plan.index("Window")
+
+
+def test_partitions_of_order_keys_are_not_joined(spark, tiny):
+    assert "REPARTITION_BY_NUM" in _plan(orders.basket_size_distribution(spark, tiny))
