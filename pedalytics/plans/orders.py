@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalytics.functions import exact_sum, line_revenue, order_key, parse_mdy
 from pedalytics.operators.latest import latest_per_key
+from pedalytics.operators.numbering import partitions_for
 from pedalytics.plans.analytics import with_price
 from pedalytics.schemas import RAW_ORDER_LINES
 from pedalytics.session import checkpoint_root, new_run_folder
@@ -206,7 +207,8 @@ def apply_nightly_loads(spark: SparkSession, lines: DataFrame, table_root: str,
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
     # Keys shrink a lot on their way, so partitions joined by size would hold very many rows.
-    return current_lines(RawTables(spark, root).order_lines, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lines = RawTables(spark, root).order_lines
+    return current_lines(lines, max(int(spark.conf.get("spark.sql.shuffle.partitions")), partitions_for(lines)))
 
 
 def dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:

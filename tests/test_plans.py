@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from pedalytics.operators import numbering
 from pedalytics.plans import analytics, orders
 from tests.test_oracles import CASES
 
@@ -51,3 +54,10 @@ def test_distinct_values_are_counted_for_differing_orders_only(spark, tiny):
 
 def test_partitions_of_order_keys_are_not_joined(spark, tiny):
     assert "REPARTITION_BY_NUM" in _plan(orders.basket_size_distribution(spark, tiny))
+
+
+def test_partitions_of_order_keys_follow_the_rows(spark, tiny, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 100)
+    rows = spark.read.parquet(f"{tiny}/order_lines.parquet").count()
+    dealt = re.search(r"hashpartitioning\(OrderNumber#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(orders.basket_size_distribution(spark, tiny)))
+    assert int(dealt[1]) == -(-rows // 100) > 8
