@@ -47,6 +47,14 @@ def current_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
+def _partitions(rows: DataFrame) -> int:
+    """Spark's usual number of partitions, or more for many rows.
+
+    Keys shrink a lot on their way, so partitions joined by size would hold very many rows.
+    """
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions_for(rows))
+
+
 def totals_per_order(current: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units, revenue, first valid date and smallest customer per order."""
     return with_price(current, products).groupBy("OrderNumber").agg(
@@ -102,8 +110,9 @@ def frequent_pairs(current: DataFrame, min_support: float = MIN_SUPPORT):
 
     A pair can only be frequent if both of its products are, so baskets are
     first cut to frequent products; pairs are then formed within each order
-    by an equi-join on the order number. The basket count ``T`` is a scalar
-    subquery of the same plan, so nothing is collected to the driver.
+    by an equi-join on the order number, in partitions that follow the number
+    of rows. The basket count ``T`` is a scalar subquery of the same plan, so
+    nothing is collected to the driver.
     Returns (pairs, item counts, T as a Column).
     """
     # (order, product) pairs feed the basket count, the item counts and the
@@ -114,7 +123,8 @@ def frequent_pairs(current: DataFrame, min_support: float = MIN_SUPPORT):
     order_count = b.select(F.count_distinct("OrderNumber")).scalar()
     threshold = support_threshold(order_count, min_support)
     frequent_items = items.where(F.col("item_orders") >= threshold).select("ProductKey")
-    kept = b.join(frequent_items, "ProductKey", "left_semi")
+    # At most (mean basket size / min_support) products are frequent, however many orders there are.
+    kept = b.join(F.broadcast(frequent_items), "ProductKey", "left_semi").repartition(_partitions(b), "OrderNumber")
     left = kept.select("OrderNumber", F.col("ProductKey").alias("product_a"))
     right = kept.select("OrderNumber", F.col("ProductKey").alias("product_b"))
     pairs = (
@@ -206,9 +216,8 @@ def apply_nightly_loads(spark: SparkSession, lines: DataFrame, table_root: str,
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    # Keys shrink a lot on their way, so partitions joined by size would hold very many rows.
     lines = RawTables(spark, root).order_lines
-    return current_lines(lines, max(int(spark.conf.get("spark.sql.shuffle.partitions")), partitions_for(lines)))
+    return current_lines(lines, _partitions(lines))
 
 
 def dedupe_order_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_partitions_of_order_keys_follow_the_rows(spark, tiny, monkeypatch):
     rows = spark.read.parquet(f"{tiny}/order_lines.parquet").count()
     dealt = re.search(r"hashpartitioning\(OrderNumber#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(orders.basket_size_distribution(spark, tiny)))
     assert int(dealt[1]) == -(-rows // 100) > 8
+
+
+def test_partitions_of_baskets_follow_the_rows(spark, tiny, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 100)
+    dealt = re.findall(r"hashpartitioning\(OrderNumber#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(orders.association_rules(spark, tiny)))
+    assert dealt and all(int(n) > 8 for n in dealt)
