@@ -55,6 +55,12 @@ def _partitions(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), partitions_for(rows))
 
 
+def _partitions_beyond_usual(rows: DataFrame) -> int | None:
+    """As many partitions as the rows need if Spark's usual number is too small, else None, so that small ones join."""
+    needed = partitions_for(rows)
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def totals_per_order(current: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units, revenue, first valid date and smallest customer per order."""
     return with_price(current, products).groupBy("OrderNumber").agg(
@@ -170,7 +176,7 @@ def read_state(spark: SparkSession, table_root: str) -> DataFrame | None:
     if not folders:
         return None
     rows = spark.read.schema(RAW_ORDER_LINES).parquet(*folders)
-    return rows if len(folders) == 1 else current_lines(rows)
+    return rows if len(folders) == 1 else current_lines(rows, _partitions_beyond_usual(rows))
 
 
 def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> int:
@@ -184,7 +190,9 @@ def merge_loads(spark: SparkSession, table_root: str, incoming: DataFrame) -> in
     """
     table = LoadedTable(spark, table_root)
     rows = table.unapplied(incoming.select(LINE_COLUMNS))
-    return current_version(spark, table_root) if rows.isEmpty() else table.add(current_lines(rows), rows)
+    if rows.isEmpty():
+        return current_version(spark, table_root)
+    return table.add(current_lines(rows, _partitions_beyond_usual(rows)), rows)
 
 
 def compact_state(spark: SparkSession, table_root: str) -> int:

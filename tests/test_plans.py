@@ -67,3 +67,11 @@ def test_partitions_of_baskets_follow_the_rows(spark, tiny, monkeypatch):
     monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 100)
     dealt = re.findall(r"hashpartitioning\(OrderNumber#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(orders.association_rules(spark, tiny)))
     assert dealt and all(int(n) > 8 for n in dealt)
+
+
+def test_partitions_of_merged_lines_follow_the_rows(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_PARTITION", 100)
+    merged = orders.upsert_sales_lines(spark, tiny, str(tmp_path / "lines"), batches=2)
+    rows = sum(spark.read.parquet(p.folder).count() for p in orders.LoadedTable(spark, str(tmp_path / "lines")).parts())
+    dealt = re.search(r"hashpartitioning\(OrderNumber#\d+, (\d+)\), REPARTITION_BY_NUM", _plan(merged))
+    assert dealt and int(dealt[1]) == -(-rows // 100) > 8
